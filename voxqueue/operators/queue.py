@@ -85,11 +85,12 @@ def with_project(
 def history_counts(job_sub_histories: DataFrame) -> DataFrame:
     """Per job with history: all rows, distinct rows and the highest id.
 
-    Rows equal in (job_master_id, job_sub_id, id) are copies, so distinct
-    rows are distinct ids.
+    Identical rows are collapsed first (partially, before the shuffle), so
+    replayed copies count once in ``distinct_rows``.
     """
-    per_id = job_sub_histories.groupBy(*JOB_KEY, "id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_id.groupBy(*JOB_KEY).agg(
+    per_row = job_sub_histories.groupBy(*job_sub_histories.columns).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_row.groupBy(*JOB_KEY).agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.max("id").alias("max_id"),

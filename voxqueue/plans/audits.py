@@ -18,6 +18,7 @@ from voxqueue.functions.language import lang_code
 from voxqueue.operators import queue as q
 from voxqueue.operators import rollup as r
 from voxqueue.operators import transcribe as tr
+from voxqueue.plans import selection
 from voxqueue.plans.common import queue_of, table, tables, workspace
 from voxqueue.plans.passes import PASS_TIME
 
@@ -126,9 +127,8 @@ def stuck_jobs(spark: SparkSession, source: str, ts=None) -> DataFrame:
 
 
 def _distinct_histories(spark: SparkSession, source: str) -> DataFrame:
-    """Audit rows once each: rows sharing (job, id) are replayed copies."""
-    return table(spark, source, "job_sub_histories").dropDuplicates(
-        ["job_master_id", "job_sub_id", "id"])
+    """Audit rows once each: replayed identical copies collapse to one."""
+    return table(spark, source, "job_sub_histories").distinct()
 
 
 def retry_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -143,16 +143,17 @@ def retry_counts(spark: SparkSession, source: str) -> DataFrame:
 def history_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Jobs whose audit numbering has gaps or replayed rows."""
     h = table(spark, source, "job_sub_histories")
-    per_id = h.groupBy(*q.JOB_KEY, "id").agg(F.count(F.lit(1)).alias("_n"))
-    per_job = per_id.groupBy(*q.JOB_KEY).agg(
+    per_row = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_job = per_row.groupBy(*q.JOB_KEY).agg(
         F.max("id").alias("max_id"),
         F.min("id").alias("_min"),
+        F.count_distinct("id").alias("_ids_n"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum("_n").alias("_rows"),
-        F.collect_list("id").alias("_ids"),
+        F.collect_set("id").alias("_ids"),
     )
     flagged = per_job.filter(
-        (F.col("_distinct") != F.col("max_id")) | (F.col("_min") < 1)
+        (F.col("_ids_n") != F.col("max_id")) | (F.col("_min") < 1)
         | (F.col("_rows") > F.col("_distinct"))
     )
     missing = F.when(
@@ -342,3 +343,154 @@ def language_validation(spark: SparkSession, source: str) -> DataFrame:
     return bad.join(pending, "id", "left").select(
         "id", "to_lang", "project_type_code",
         F.coalesce("_pending", F.lit(0)).cast("bigint").alias("pending"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each audit returns where plain SQL can; tests compare against it.
+
+SEGMENT_BLOCKERS_SQL = """
+WITH m AS (
+  SELECT project_id, document_id, section_id, segment_id AS id, count(*) AS total,
+         count(*) FILTER (WHERE NOT coalesce(current_state = 'COMPLETE', false))
+           AS open_masters,
+         list_sort(list_distinct(list(coalesce(current_state, 'NULL'))
+           FILTER (WHERE NOT coalesce(current_state = 'COMPLETE', false)))) AS states
+  FROM job_masters WHERE process_code = 'STT'
+  GROUP BY project_id, document_id, section_id, segment_id)
+SELECT s.project_id, s.document_id, s.section_id, s.id, m.total, m.open_masters, m.states
+FROM segments s JOIN m ON m.project_id = s.project_id AND m.document_id = s.document_id
+  AND m.section_id = s.section_id AND m.id = s.id
+WHERE s.current_process = 'STT' AND s.current_state = 'WAIT' AND m.open_masters > 0
+"""
+
+RESULT_STATE_CONFLICTS_SQL = """
+SELECT * FROM (
+  SELECT s.job_master_id, s.id AS job_sub_id, s.state,
+         CASE WHEN s.state = 'COMPLETE' AND r.value IS NULL THEN 'COMPLETE_NO_RESULT'
+              WHEN s.state = 'COMPLETE' AND r.value = 'ERROR' THEN 'COMPLETE_ERROR'
+              WHEN s.state = 'FAIL' AND coalesce(r.value = 'ERROR', false) = false
+                THEN 'FAIL_NO_ERROR' END AS problem
+  FROM job_subs s LEFT JOIN job_sub_results r
+    ON r.job_master_id = s.job_master_id AND r.job_sub_id = s.id
+  WHERE s.process_code = 'STT' AND s.state IN ('COMPLETE', 'FAIL'))
+WHERE problem IS NOT NULL
+"""
+
+BLOCKED_JOBS_SQL = """
+SELECT * FROM (
+  SELECT s.job_master_id, s.id AS job_sub_id,
+         CASE WHEN m.id IS NULL THEN 'NO_MASTER'
+              WHEN m.pre_job_id IS NULL THEN 'NO_PREDECESSOR'
+              WHEN NOT EXISTS (SELECT 1 FROM job_sub_results r
+                               WHERE r.job_master_id = m.pre_job_id) THEN 'NO_INPUT'
+              WHEN p.id IS NULL THEN 'NO_PROJECT'
+              WHEN coalesce(p.project_type_code = 'A', false) = false THEN 'OTHER_TYPE'
+         END AS cause
+  FROM job_subs s
+  LEFT JOIN job_masters m ON m.id = s.job_master_id
+  LEFT JOIN projects p ON p.id = m.project_id
+  WHERE s.process_code = 'STT' AND s.state IN ('WAIT', 'FAIL'))
+WHERE cause IS NOT NULL
+"""
+
+STUCK_JOBS_SQL = """
+SELECT job_master_id, id AS job_sub_id, user_id,
+       coalesce(updated_datetime, created_datetime) AS since,
+       CAST(floor(date_diff('microsecond', coalesce(updated_datetime, created_datetime),
+                            TIMESTAMP '2024-08-01 00:00:00') / 1000000.0) AS BIGINT)
+         AS stuck_seconds
+FROM job_subs WHERE process_code = 'STT' AND state = 'PROGRESS'
+"""
+
+RETRY_COUNTS_SQL = """
+SELECT job_master_id, job_sub_id,
+       count(*) FILTER (WHERE state = 'PROGRESS') AS attempts,
+       count(*) FILTER (WHERE state = 'FAIL') AS failures,
+       arg_max_null(state, id) AS last_state
+FROM (SELECT DISTINCT * FROM job_sub_histories) WHERE process_code = 'STT'
+GROUP BY job_master_id, job_sub_id
+"""
+
+HISTORY_GAPS_SQL = """
+WITH d AS (
+  SELECT job_master_id, job_sub_id, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+         min(id) AS min_id, max(id) AS max_id, list(DISTINCT id) AS ids,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM job_sub_histories d
+            WHERE d.job_master_id = h.job_master_id AND d.job_sub_id = h.job_sub_id))
+           AS n_distinct
+  FROM job_sub_histories h GROUP BY job_master_id, job_sub_id)
+SELECT job_master_id, job_sub_id, max_id,
+       CASE WHEN max_id >= 1
+            THEN list_filter(generate_series(1, max_id), lambda x: NOT list_contains(ids, x))
+            ELSE CAST([] AS BIGINT[]) END AS missing_ids,
+       n_rows - n_distinct AS repeated_rows
+FROM d WHERE n_ids <> max_id OR min_id < 1 OR n_rows > n_distinct
+"""
+
+DEDUPE_HISTORIES_SQL = "SELECT DISTINCT * FROM job_sub_histories"
+
+JOB_STATE_PATHS_SQL = """
+SELECT job_master_id, job_sub_id,
+       string_agg(coalesce(state, 'NULL'), '>' ORDER BY id) AS path, count(*) AS steps
+FROM (SELECT DISTINCT * FROM job_sub_histories) GROUP BY job_master_id, job_sub_id
+"""
+
+MASTER_STATE_CONFLICTS_SQL = """
+WITH j AS (SELECT job_master_id,
+                  coalesce(list_sort(list_distinct(list(state) FILTER
+                  (WHERE state IS NOT NULL))), []) AS job_states
+           FROM job_subs GROUP BY job_master_id)
+SELECT m.id, m.process_code, m.current_state, j.job_states
+FROM job_masters m JOIN j ON j.job_master_id = m.id
+WHERE NOT coalesce(list_contains(j.job_states, m.current_state), false)
+"""
+
+ORPHAN_JOBS_SQL = """
+SELECT 'job_without_master' AS kind, s.job_master_id, s.id AS job_sub_id,
+       CAST(NULL AS BIGINT) AS pre_job_id
+FROM job_subs s WHERE NOT EXISTS (SELECT 1 FROM job_masters m WHERE m.id = s.job_master_id)
+UNION ALL
+SELECT 'missing_predecessor', m.id, CAST(NULL AS BIGINT), m.pre_job_id
+FROM job_masters m
+WHERE m.pre_job_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM job_masters p WHERE p.id = m.pre_job_id)
+"""
+
+SECTION_COUNT_MISMATCHES_SQL = """
+WITH n AS (SELECT project_id, document_id, section_id, count(*) AS c FROM segments
+           GROUP BY project_id, document_id, section_id)
+SELECT s.project_id, s.document_id, s.id, s.segment_count,
+       CAST(coalesce(n.c, 0) AS BIGINT) AS actual_segments, s.current_state
+FROM sections s LEFT JOIN n ON n.project_id = s.project_id
+  AND n.document_id = s.document_id AND n.section_id = s.id
+WHERE s.segment_count IS NULL OR s.segment_count <> coalesce(n.c, 0)
+"""
+
+IDLE_ASSIGNEES_SQL = """
+SELECT a.project_id, a.document_id, a.section_id, a.user_id,
+       (SELECT count(*) FROM job_subs j WHERE j.project_id = a.project_id
+          AND j.document_id = a.document_id AND j.section_id = a.section_id
+          AND j.user_id = a.user_id) AS other_jobs
+FROM section_users a
+WHERE a.process_code = 'STT' AND a.current_state = 'WAIT'
+  AND NOT EXISTS (SELECT 1 FROM job_subs j WHERE j.process_code = 'STT'
+          AND j.project_id = a.project_id AND j.document_id = a.document_id
+          AND j.section_id = a.section_id AND j.user_id = a.user_id)
+"""
+
+LANGUAGE_VALIDATION_SQL = """
+SELECT p.id, p.to_lang, p.project_type_code,
+       (SELECT count(*) FROM job_subs s JOIN job_masters m ON m.id = s.job_master_id
+        WHERE s.process_code = 'STT' AND s.state IN ('WAIT', 'FAIL')
+          AND m.project_id = p.id) AS pending
+FROM projects p
+WHERE p.to_lang IS NULL OR p.to_lang NOT IN ('en', 'ja', 'zh', 'es', 'ru', 'de', 'fr', 'ko')
+"""
+
+UNFINISHED_INPUTS_SQL = """
+WITH q AS (""" + selection.WORK_QUEUE_SQL + """)
+SELECT q.job_master_id, q.job_sub_id, q.pre_job_id, p.id IS NOT NULL AS pre_exists,
+       p.current_state AS pre_state
+FROM q LEFT JOIN job_masters p ON p.id = q.pre_job_id
+WHERE NOT coalesce(p.current_state = 'COMPLETE', false)
+"""

@@ -16,6 +16,7 @@ from voxqueue.functions import language, states
 from voxqueue.operators import queue as q
 from voxqueue.operators import transcribe as tr
 from voxqueue.operators.recognize import ReplyTableRecognizer
+from voxqueue.plans import selection
 from voxqueue.plans.common import queue_of, table, tables
 from voxqueue.plans.passes import PASS_TIME
 
@@ -183,3 +184,50 @@ def pass_clip_demand(spark: SparkSession, source: str) -> DataFrame:
           c["fetchable_clips"])],
         "queued_jobs bigint, checked_jobs bigint, clips bigint, fetchable_clips bigint, "
         "recognizer_calls bigint")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# exact reports; tests compare against it.
+
+TOP_ASSIGNEES_SQL = """
+WITH u AS (SELECT user_id, count(*) AS jobs FROM job_subs
+           WHERE process_code = 'STT' AND user_id IS NOT NULL GROUP BY user_id),
+t AS (SELECT sum(jobs) AS total FROM u)
+SELECT CAST(row_number() OVER (ORDER BY jobs DESC, user_id) AS INTEGER) AS place,
+       user_id, jobs, jobs / total AS share
+FROM u, t ORDER BY jobs DESC, user_id LIMIT 10
+"""
+
+PROJECT_BACKLOG_SQL = """
+SELECT project_id,
+       count(*) FILTER (WHERE state = 'WAIT') AS waiting,
+       count(*) FILTER (WHERE state = 'FAIL') AS failed,
+       count(*) FILTER (WHERE state = 'PROGRESS') AS in_progress,
+       count(*) FILTER (WHERE state = 'COMPLETE') AS complete,
+       count(*) FILTER (WHERE state IS NULL
+                        OR state NOT IN ('WAIT', 'FAIL', 'PROGRESS', 'COMPLETE'))
+         AS unrecognized,
+       count(*) AS total
+FROM job_subs WHERE process_code = 'STT' GROUP BY project_id
+"""
+
+ASSIGNEE_WORKLOAD_SQL = """
+SELECT user_id, count(*) AS stt_jobs,
+       count(*) FILTER (WHERE state = 'COMPLETE') AS complete,
+       count(*) FILTER (WHERE state IN ('WAIT', 'FAIL')) AS pending,
+       count(DISTINCT (project_id, document_id, section_id)) FILTER (
+         WHERE project_id IS NOT NULL AND document_id IS NOT NULL
+           AND section_id IS NOT NULL) AS sections
+FROM job_subs WHERE process_code = 'STT' AND user_id IS NOT NULL GROUP BY user_id
+"""
+
+QUEUE_BY_LANGUAGE_SQL = """
+WITH q AS (""" + selection.WORK_QUEUE_SQL + """)
+SELECT to_lang,
+       CASE to_lang WHEN 'en' THEN 'en-US' WHEN 'ja' THEN 'ja-JP'
+                    WHEN 'zh' THEN 'cmn-Hans-CN' WHEN 'es' THEN 'es-ES'
+                    WHEN 'ru' THEN 'ru-RU' WHEN 'de' THEN 'de-DE'
+                    WHEN 'fr' THEN 'fr-FR' WHEN 'ko' THEN 'ko-KR' END AS lang_code,
+       count(*) AS jobs, count(*) FILTER (WHERE state = 'FAIL') AS retries
+FROM q GROUP BY to_lang
+"""

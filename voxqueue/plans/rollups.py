@@ -102,3 +102,134 @@ def roll_up(spark: SparkSession, source: str) -> DataFrame:
         [*r.H, "user_id", "process_code"], PASS_TIME))
     result = r.RollUp(segments, None, None, done_seg, done_sec, done_asg)
     return result.marked(PASS_TIME)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what each roll-up job returns; tests compare the jobs against it.
+
+OPEN_SEGMENTS_SQL = """
+SELECT project_id, document_id, section_id, id FROM segments
+WHERE current_process = 'STT' AND current_state = 'WAIT'
+"""
+
+OPEN_SECTIONS_SQL = """
+SELECT project_id, document_id, id, segment_count FROM sections
+WHERE current_process = 'STT' AND current_state = 'WAIT'
+"""
+
+OPEN_ASSIGNEES_SQL = """
+SELECT project_id, document_id, section_id, user_id FROM section_users
+WHERE process_code = 'STT' AND current_state = 'WAIT'
+"""
+
+SEGMENT_PROGRESS_SQL = """
+SELECT project_id, document_id, section_id, segment_id, count(*) AS total,
+       count(*) FILTER (WHERE current_state = 'COMPLETE') AS done
+FROM job_masters
+WHERE process_code = 'STT' AND project_id IS NOT NULL AND document_id IS NOT NULL
+  AND section_id IS NOT NULL AND segment_id IS NOT NULL
+GROUP BY project_id, document_id, section_id, segment_id
+"""
+
+SECTION_PROGRESS_SQL = """
+SELECT project_id, document_id, section_id, count(*) AS done FROM segments
+WHERE current_process = 'STT' AND current_state = 'COMPLETE'
+GROUP BY project_id, document_id, section_id
+"""
+
+ASSIGNEE_PROGRESS_SQL = """
+SELECT project_id, document_id, section_id, user_id, count(*) AS total,
+       count(*) FILTER (WHERE state = 'COMPLETE') AS done
+FROM job_subs
+WHERE process_code = 'STT' AND project_id IS NOT NULL AND document_id IS NOT NULL
+  AND section_id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY project_id, document_id, section_id, user_id
+"""
+
+COMPLETED_SEGMENTS_SQL = """
+SELECT s.project_id, s.document_id, s.section_id, s.id, p.total, p.done
+FROM (""" + OPEN_SEGMENTS_SQL + """) s
+JOIN (""" + SEGMENT_PROGRESS_SQL + """) p
+  ON p.project_id = s.project_id AND p.document_id = s.document_id
+ AND p.section_id = s.section_id AND p.segment_id = s.id
+WHERE p.total > 0 AND p.done = p.total
+"""
+
+COMPLETED_SECTIONS_SQL = """
+SELECT s.project_id, s.document_id, s.id, s.segment_count, p.done
+FROM (""" + OPEN_SECTIONS_SQL + """) s
+JOIN (""" + SECTION_PROGRESS_SQL + """) p
+  ON p.project_id = s.project_id AND p.document_id = s.document_id AND p.section_id = s.id
+WHERE p.done > 0 AND p.done = s.segment_count
+"""
+
+COMPLETED_ASSIGNEES_SQL = """
+SELECT a.project_id, a.document_id, a.section_id, a.user_id, p.total, p.done
+FROM (""" + OPEN_ASSIGNEES_SQL + """) a
+JOIN (""" + ASSIGNEE_PROGRESS_SQL + """) p
+  ON p.project_id = a.project_id AND p.document_id = a.document_id
+ AND p.section_id = a.section_id AND p.user_id = a.user_id
+WHERE p.total > 0 AND p.done = p.total
+"""
+
+MARK_COMPLETE_SEGMENTS_SQL = """
+WITH c AS (""" + COMPLETED_SEGMENTS_SQL + """)
+SELECT s.project_id, s.document_id, s.section_id, s.id, s.current_process,
+       CASE WHEN c.id IS NOT NULL THEN 'COMPLETE' ELSE s.current_state END AS current_state,
+       CASE WHEN c.id IS NOT NULL THEN TIMESTAMP '2024-08-01 00:00:00'
+            ELSE s.updated_datetime END AS updated_datetime
+FROM segments s LEFT JOIN c
+  ON c.project_id = s.project_id AND c.document_id = s.document_id
+ AND c.section_id = s.section_id AND c.id = s.id
+"""
+
+MARK_COMPLETE_SECTIONS_SQL = """
+WITH seg AS (""" + MARK_COMPLETE_SEGMENTS_SQL + """),
+prog AS (SELECT project_id, document_id, section_id, count(*) AS done FROM seg
+         WHERE current_process = 'STT' AND current_state = 'COMPLETE'
+         GROUP BY project_id, document_id, section_id),
+c AS (SELECT s.project_id, s.document_id, s.id FROM sections s
+      JOIN prog p ON p.project_id = s.project_id AND p.document_id = s.document_id
+                 AND p.section_id = s.id
+      WHERE s.current_process = 'STT' AND s.current_state = 'WAIT'
+        AND p.done > 0 AND p.done = s.segment_count)
+SELECT s.project_id, s.document_id, s.id, s.segment_count, s.current_process,
+       CASE WHEN c.id IS NOT NULL THEN 'COMPLETE' ELSE s.current_state END AS current_state,
+       CASE WHEN c.id IS NOT NULL THEN TIMESTAMP '2024-08-01 00:00:00'
+            ELSE s.updated_datetime END AS updated_datetime
+FROM sections s LEFT JOIN c
+  ON c.project_id = s.project_id AND c.document_id = s.document_id AND c.id = s.id
+"""
+
+MARK_COMPLETE_ASSIGNEES_SQL = """
+WITH c AS (""" + COMPLETED_ASSIGNEES_SQL + """)
+SELECT u.project_id, u.document_id, u.section_id, u.user_id, u.process_code,
+       CASE WHEN c.user_id IS NOT NULL THEN 'COMPLETE' ELSE u.current_state END
+         AS current_state,
+       CASE WHEN c.user_id IS NOT NULL THEN TIMESTAMP '2024-08-01 00:00:00'
+            ELSE u.updated_datetime END AS updated_datetime
+FROM section_users u LEFT JOIN c
+  ON c.project_id = u.project_id AND c.document_id = u.document_id
+ AND c.section_id = u.section_id AND c.user_id = u.user_id AND u.process_code = 'STT'
+"""
+
+ROLL_UP_SQL = """
+WITH seg AS (""" + MARK_COMPLETE_SEGMENTS_SQL + """),
+prog AS (SELECT project_id, document_id, section_id, count(*) AS done FROM seg
+         WHERE current_process = 'STT' AND current_state = 'COMPLETE'
+         GROUP BY project_id, document_id, section_id)
+SELECT 'segment' AS unit_level, project_id, document_id, section_id, id AS unit_id,
+       TIMESTAMP '2024-08-01 00:00:00' AS updated_datetime
+FROM (""" + COMPLETED_SEGMENTS_SQL + """)
+UNION ALL
+SELECT 'section', s.project_id, s.document_id, s.id, CAST(NULL AS BIGINT),
+       TIMESTAMP '2024-08-01 00:00:00'
+FROM sections s JOIN prog p ON p.project_id = s.project_id
+  AND p.document_id = s.document_id AND p.section_id = s.id
+WHERE s.current_process = 'STT' AND s.current_state = 'WAIT'
+  AND p.done > 0 AND p.done = s.segment_count
+UNION ALL
+SELECT 'assignee', project_id, document_id, section_id, user_id,
+       TIMESTAMP '2024-08-01 00:00:00'
+FROM (""" + COMPLETED_ASSIGNEES_SQL + """)
+"""

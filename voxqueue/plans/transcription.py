@@ -83,3 +83,21 @@ def transcribe_jobs(spark: SparkSession, source: str) -> DataFrame:
 def job_outcomes(spark: SparkSession, source: str) -> DataFrame:
     return outcomes(spark, source).select(
         "job_master_id", "job_sub_id", "state", "reason", "clip_count", "failed_pos")
+
+
+# Reference SQL (DuckDB dialect) for the one transcription step plain SQL can
+# state: turning stored speech-service replies into clip transcripts.
+
+BEST_TRANSCRIPT_SQL = """
+WITH f AS (
+  SELECT path, results,
+         error IS NOT NULL OR results IS NULL
+           OR coalesce(list_bool_or(list_transform(results, lambda a: a[1] IS NULL)), false)
+           AS failed
+  FROM recognitions)
+SELECT path, failed,
+       CASE WHEN NOT failed
+            THEN coalesce(array_to_string(list_transform(results, lambda a: a[1]), ''), '')
+       END AS stt_text
+FROM f
+"""

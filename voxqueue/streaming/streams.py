@@ -78,7 +78,7 @@ def stream_work_queue(jobs: DataFrame, tables: Tables, out: str, checkpoint: str
 def stream_dedupe_histories(rows: DataFrame, out: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Append each audit row to ``out`` once; later replays are dropped."""
-    deduped = rows.dropDuplicates(["job_master_id", "job_sub_id", "id"])
+    deduped = rows.dropDuplicates()
     writer = (deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append").option("path", out))
     return _start(writer, trigger)
