@@ -50,8 +50,10 @@ def distinct_audio_paths(spark: SparkSession, source: str) -> DataFrame:
     manifests = parsed.groupBy("project_id").agg(F.count(F.lit(1)).alias("manifests"))
     paths = tr.explode_clips(parsed, keep=["project_id"]).groupBy("project_id").agg(
         F.approx_count_distinct("path", 0.01).cast("double").alias("paths"))
-    return manifests.join(paths, "project_id", "left").select(
-        "project_id", "manifests", F.coalesce("paths", F.lit(0.0)).alias("paths"))
+    # Null-safe: results whose master has no project still form their group.
+    on = manifests["project_id"].eqNullSafe(paths["project_id"])
+    return manifests.join(paths, on, "left").select(
+        manifests["project_id"], "manifests", F.coalesce("paths", F.lit(0.0)).alias("paths"))
 
 
 def _seconds(start: str, end) -> F.Column:
