@@ -37,11 +37,19 @@ DEFAULT_PROJECT_TYPE = "A"
 
 
 def is_(col: str | Column, value: str) -> Column:
-    """Exact, null-safe equality to a literal: null gives false."""
+    """Exact equality to a literal that gives false, never null, for null.
+
+    Written as null-safe equality so that, used as a filter, it is pushed
+    into the Parquet scan.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c == F.lit(value), F.lit(False))
+    return c.eqNullSafe(F.lit(value))
 
 
 def is_in(col: str | Column, *values: str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.isin(*values), F.lit(False))
+    """``is_`` for any of ``values``; false for null."""
+    out = None
+    for v in values:
+        one = is_(col, v)
+        out = one if out is None else out | one
+    return out if out is not None else F.lit(False)

@@ -66,9 +66,14 @@ def with_predecessor_result(jobs: DataFrame, job_sub_results: DataFrame) -> Data
     """Attach the predecessor master's first stored result as ``value``.
 
     Jobs whose ``pre_job_id`` is null or has no stored result are not ready
-    and are dropped.
+    and are dropped. Results are first cut down to the predecessors of these
+    jobs (a semi-join, broadcast when the jobs are few), so the values of
+    every other stored result are never shuffled.
     """
-    return jobs.join(first_results(job_sub_results), "pre_job_id", "inner")
+    wanted = jobs.select(F.col("pre_job_id").alias("job_master_id")).filter(
+        F.col("job_master_id").isNotNull())
+    inputs = job_sub_results.join(broadcast_if_small(wanted), "job_master_id", "left_semi")
+    return jobs.join(first_results(inputs), "pre_job_id", "inner")
 
 
 def with_project(
@@ -85,12 +90,17 @@ def with_project(
 def history_counts(job_sub_histories: DataFrame) -> DataFrame:
     """Per job with history: all rows, distinct rows and the highest id.
 
-    Identical rows are collapsed first (partially, before the shuffle), so
-    replayed copies count once in ``distinct_rows``.
+    Audit rows with the same job key and id are copies of one row, so the
+    distinct rows of a job are its distinct ids. Rows are partitioned once
+    by job key; both aggregations then run inside that partitioning, with
+    no second shuffle.
     """
-    per_row = job_sub_histories.groupBy(*job_sub_histories.columns).agg(
-        F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy(*JOB_KEY).agg(
+    per_id = (
+        job_sub_histories.select(*JOB_KEY, "id")
+        .repartition(*JOB_KEY)
+        .groupBy(*JOB_KEY, "id").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return per_id.groupBy(*JOB_KEY).agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.max("id").alias("max_id"),
@@ -99,8 +109,15 @@ def history_counts(job_sub_histories: DataFrame) -> DataFrame:
 
 def with_history_count(jobs: DataFrame, job_sub_histories: DataFrame) -> DataFrame:
     """Attach ``history_cnt`` (distinct audit rows, 0 if none) and
-    ``next_history_id`` (highest id plus 1, 1 if none)."""
-    counts = history_counts(job_sub_histories).select(
+    ``next_history_id`` (highest id plus 1, 1 if none).
+
+    Only the audit rows of these jobs are counted: the audit table, the
+    largest of all, is semi-joined to the job keys (broadcast when the jobs
+    are few) before it is shuffled.
+    """
+    keys = broadcast_if_small(jobs.select(*JOB_KEY))
+    relevant = job_sub_histories.join(keys, JOB_KEY, "left_semi")
+    counts = history_counts(relevant).select(
         *JOB_KEY, F.col("distinct_rows").alias("_cnt"), F.col("max_id").alias("_max")
     )
     return (
