@@ -68,11 +68,14 @@ def with_predecessor_result(jobs: DataFrame, job_sub_results: DataFrame) -> Data
     Jobs whose ``pre_job_id`` is null or has no stored result are not ready
     and are dropped. Results are first cut down to the predecessors of these
     jobs (a semi-join, broadcast when the jobs are few), so the values of
-    every other stored result are never shuffled.
+    every other stored result are never shuffled. A stream of jobs is
+    joined to the first results of the whole table instead.
     """
-    wanted = jobs.select(F.col("pre_job_id").alias("job_master_id")).filter(
-        F.col("job_master_id").isNotNull())
-    inputs = job_sub_results.join(broadcast_if_small(wanted), "job_master_id", "left_semi")
+    inputs = job_sub_results
+    if not jobs.isStreaming:
+        wanted = jobs.select(F.col("pre_job_id").alias("job_master_id")).filter(
+            F.col("job_master_id").isNotNull())
+        inputs = inputs.join(broadcast_if_small(wanted), "job_master_id", "left_semi")
     return jobs.join(first_results(inputs), "pre_job_id", "inner")
 
 
@@ -115,8 +118,9 @@ def with_history_count(jobs: DataFrame, job_sub_histories: DataFrame) -> DataFra
     largest of all, is semi-joined to the job keys (broadcast when the jobs
     are few) before it is shuffled.
     """
-    keys = broadcast_if_small(jobs.select(*JOB_KEY))
-    relevant = job_sub_histories.join(keys, JOB_KEY, "left_semi")
+    relevant = job_sub_histories
+    if not jobs.isStreaming:
+        relevant = relevant.join(broadcast_if_small(jobs.select(*JOB_KEY)), JOB_KEY, "left_semi")
     counts = history_counts(relevant).select(
         *JOB_KEY, F.col("distinct_rows").alias("_cnt"), F.col("max_id").alias("_max")
     )

@@ -164,7 +164,14 @@ class ClipWork:
 
 
 def clip_work(queue: DataFrame, audio_store: DataFrame, recognizer: Recognizer) -> ClipWork:
-    checked = pre_checks(parse_manifests(queue))
+    """Check, explode, fetch and recognize the clips of the queued jobs.
+
+    The checked queue feeds three branches (the outcome of every job, the
+    clips of the jobs that pass, and their regrouping), so it is
+    checkpointed once to the session's checkpoint folder instead of
+    selecting and parsing the queue three times.
+    """
+    checked = pre_checks(parse_manifests(queue)).checkpoint(eager=True)
     ok = checked.filter(F.col("pre_reason").isNull())
     clips = fetch_audio(
         explode_clips(ok, keep=["lang_code"]), audio_store, with_content=recognizer.needs_audio
