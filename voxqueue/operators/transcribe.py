@@ -16,9 +16,10 @@ filtered out before any recognizer call, since a filter after the call
 would save nothing.
 
 Data movement: clips are exploded in place (no shuffle), joined to the
-audio store by path (one shuffle of clips; the store is collapsed to one
-row per path first), recognized, and regrouped by job (one shuffle of clip
-transcripts, each group bounded by its manifest's length).
+audio store by path (one shuffle of clips; the store is first cut to the
+referenced paths by a semi-join and collapsed to one row per path),
+recognized, and regrouped by job (one shuffle of clip transcripts, each
+group bounded by its manifest's length).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxqueue.functions import language, manifest, states, transcript
+from voxqueue.operators.joins import broadcast_if_small
 from voxqueue.operators.recognize import Recognizer
 
 JOB_KEY = ["job_master_id", "job_sub_id"]
@@ -105,14 +107,27 @@ def distinct_audio(audio_store: DataFrame) -> DataFrame:
     )
 
 
+def referenced_audio(audio_store: DataFrame, clips: DataFrame) -> DataFrame:
+    """The store rows whose path some clip references.
+
+    A semi-join on the path, broadcast when the clips are few, so the
+    audio of every other stored object is dropped at the scan and never
+    shuffled.
+    """
+    paths = clips.select("path").filter(F.col("path").isNotNull())
+    return audio_store.join(broadcast_if_small(paths), "path", "left_semi")
+
+
 def fetch_audio(clips: DataFrame, audio_store: DataFrame, with_content: bool = True) -> DataFrame:
     """Attach each clip's audio by exact path and flag missing audio.
 
     ``missing`` is true when the path is null, nothing is stored under it,
     or its content is null; zero-byte content is present. Clips are never
-    dropped or repeated. With ``with_content=False`` only availability and
-    size are looked up and no audio bytes move.
+    dropped or repeated. Only the referenced part of the store is read on
+    (``referenced_audio``). With ``with_content=False`` only availability
+    and size are looked up and no audio bytes move.
     """
+    audio_store = referenced_audio(audio_store, clips)
     if with_content:
         audio = distinct_audio(audio_store).select(
             "path", "content", F.lit(True).alias("_stored_row"))
