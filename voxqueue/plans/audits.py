@@ -131,8 +131,18 @@ def _distinct_histories(spark: SparkSession, source: str) -> DataFrame:
     return table(spark, source, "job_sub_histories").distinct()
 
 
+def _histories_by_job(spark: SparkSession, source: str) -> DataFrame:
+    """Audit rows once each, partitioned by job key.
+
+    Collapsing copies and then grouping by job both run inside one
+    partitioning by job key, so the audit table is shuffled once. No job
+    key is hot: a job holds a handful of audit rows.
+    """
+    return table(spark, source, "job_sub_histories").repartition(*q.JOB_KEY).distinct()
+
+
 def retry_counts(spark: SparkSession, source: str) -> DataFrame:
-    h = _distinct_histories(spark, source).filter(states.is_("process_code", states.STT))
+    h = _histories_by_job(spark, source).filter(states.is_("process_code", states.STT))
     return h.groupBy(*q.JOB_KEY).agg(
         F.count_if(states.is_("state", states.PROGRESS)).alias("attempts"),
         F.count_if(states.is_("state", states.FAIL)).alias("failures"),
@@ -142,16 +152,15 @@ def retry_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Jobs whose audit numbering has gaps or replayed rows."""
-    h = table(spark, source, "job_sub_histories")
+    h = table(spark, source, "job_sub_histories").repartition(*q.JOB_KEY)
     per_row = h.groupBy(*h.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_job = per_row.groupBy(*q.JOB_KEY).agg(
         F.max("id").alias("max_id"),
         F.min("id").alias("_min"),
-        F.count_distinct("id").alias("_ids_n"),
         F.count(F.lit(1)).alias("_distinct"),
         F.sum("_n").alias("_rows"),
         F.collect_set("id").alias("_ids"),
-    )
+    ).withColumn("_ids_n", F.size("_ids"))
     flagged = per_job.filter(
         (F.col("_ids_n") != F.col("max_id")) | (F.col("_min") < 1)
         | (F.col("_rows") > F.col("_distinct"))
@@ -173,7 +182,7 @@ def dedupe_histories(spark: SparkSession, source: str) -> DataFrame:
 
 
 def job_state_paths(spark: SparkSession, source: str) -> DataFrame:
-    h = _distinct_histories(spark, source)
+    h = _histories_by_job(spark, source)
     return h.groupBy(*q.JOB_KEY).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("id", _null_as_text("state")
