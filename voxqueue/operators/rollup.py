@@ -15,6 +15,8 @@ run over its own output.
   the section and all of them are ``COMPLETE``, whatever the section's state.
 
 Each step is one aggregate joined to the unit table; nothing is collected.
+Child rows are first cut to those under open units, since only open units
+can change.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from voxqueue import schemas
 from voxqueue.functions import states
+from voxqueue.operators.joins import broadcast_if_small
 
 H = schemas.HIERARCHY
 
@@ -97,11 +100,21 @@ def _all_done() -> Column:
     return F.coalesce((F.col("total") > 0) & (F.col("done") == F.col("total")), F.lit(False))
 
 
+def _children_of(children: DataFrame, units: DataFrame, key: list[str]) -> DataFrame:
+    """Rows of ``children`` under one of ``units`` (a semi-join on ``key``,
+    broadcast when the units are few), so only the open part of the
+    hierarchy is aggregated and shuffled."""
+    return children.join(broadcast_if_small(units.select(*key)), key, "left_semi")
+
+
 def completed_segments(segments: DataFrame, job_masters: DataFrame,
                        process: str = states.STT) -> DataFrame:
-    progress = segment_progress(job_masters, process).withColumnRenamed("segment_id", "id")
+    units = open_segments(segments, process)
+    masters = _children_of(job_masters, units.withColumnRenamed("id", "segment_id"),
+                           [*H, "segment_id"])
+    progress = segment_progress(masters, process).withColumnRenamed("segment_id", "id")
     return (
-        open_segments(segments, process)
+        units
         .join(progress, [*H, "id"], "inner")
         .filter(_all_done())
         .select(*H, "id", "total", "done")
@@ -110,9 +123,11 @@ def completed_segments(segments: DataFrame, job_masters: DataFrame,
 
 def completed_sections(sections: DataFrame, segments: DataFrame,
                        process: str = states.STT) -> DataFrame:
-    progress = section_progress(segments, process).withColumnRenamed("section_id", "id")
+    units = open_sections(sections, process)
+    children = _children_of(segments, units.withColumnRenamed("id", "section_id"), H)
+    progress = section_progress(children, process).withColumnRenamed("section_id", "id")
     return (
-        open_sections(sections, process)
+        units
         .join(progress, ["project_id", "document_id", "id"], "inner")
         .filter(F.coalesce((F.col("done") > 0) & (F.col("done") == F.col("segment_count")),
                            F.lit(False)))
@@ -122,9 +137,11 @@ def completed_sections(sections: DataFrame, segments: DataFrame,
 
 def completed_assignees(section_users: DataFrame, job_subs: DataFrame,
                         process: str = states.STT) -> DataFrame:
+    units = open_assignees(section_users, process)
+    jobs = _children_of(job_subs, units, [*H, "user_id"])
     return (
-        open_assignees(section_users, process)
-        .join(assignee_progress(job_subs, process), [*H, "user_id"], "inner")
+        units
+        .join(assignee_progress(jobs, process), [*H, "user_id"], "inner")
         .filter(_all_done())
         .select(*H, "user_id", "total", "done")
     )
