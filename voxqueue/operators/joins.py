@@ -12,9 +12,11 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
-    The check runs a bounded count (it stops reading after ``max_rows + 1``
-    rows), so a side that has grown large falls back to a shuffle join
-    instead of exhausting executor memory.
+    The side is checkpointed once to the session's checkpoint folder and
+    counted there, so checking its size does not compute it a second time,
+    and a side that has grown large falls back to a shuffle join instead of
+    exhausting executor memory.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stored = df.checkpoint(eager=True)
+    n = stored.count()
+    return F.broadcast(stored) if n <= max_rows else stored
