@@ -277,3 +277,20 @@ def test_backlog_age_quantiles(spark, case):
             _within(row["p90"], ages[p], 0.9)
         else:
             assert row["p50"] is None and row["max_age"] is None
+
+
+def test_clip_index_order(spark, case):
+    source, snap, _ = case
+    want = {}
+    for key, clips in _good_lists(snap):
+        idx = [int(c["index"]) if isinstance(c, dict) and c.get("index") is not None else 0
+               for c in clips]
+        back = [i for i in range(1, len(idx)) if idx[i] < idx[i - 1]]
+        repeated = len(idx) - len(set(idx))
+        if back or repeated:
+            want[key] = {"clips": len(idx), "backward_steps": len(back),
+                         "first_backward_pos": back[0] if back else None,
+                         "repeated_indexes": repeated}
+    assert want, "the snapshot has manifests out of order"
+    got = _as_dict(audits.clip_index_order(spark, source), ["job_master_id", "job_sub_id"])
+    assert got == want

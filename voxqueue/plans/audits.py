@@ -236,6 +236,31 @@ def repeated_clips(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def clip_index_order(spark: SparkSession, source: str) -> DataFrame:
+    """Manifests whose clip indexes step backwards or repeat.
+
+    Transcripts keep the clip list's order, not index order, so such a
+    manifest yields a transcript whose indexes look scrambled or doubled to
+    a reader that sorts by index. Indexes read as in ``explode_clips``
+    (missing, null or a null clip: 0). Computed inside each row with array
+    functions; nothing is exploded or shuffled.
+    """
+    parsed = _stored_manifests(spark, source).filter(
+        ~F.col("bad_manifest") & F.col("has_clip_list"))
+    idx = F.transform(manifest.clip_list("manifest"),
+                      lambda c: manifest.clip_index(c["index"]))
+    n = F.size(idx)
+    back = F.when(n >= 2, F.filter(F.sequence(F.lit(1), n - 1),
+                                   lambda i: F.get(idx, i) < F.get(idx, i - 1))) \
+        .otherwise(F.array().cast("array<int>"))
+    return parsed.select(
+        *q.JOB_KEY, n.cast("int").alias("clips"),
+        F.size(back).cast("int").alias("backward_steps"),
+        F.get(back, 0).cast("int").alias("first_backward_pos"),
+        (n - F.size(F.array_distinct(idx))).cast("int").alias("repeated_indexes"),
+    ).filter((F.col("backward_steps") > 0) | (F.col("repeated_indexes") > 0))
+
+
 def manifest_validation(spark: SparkSession, source: str) -> DataFrame:
     """Quarantine the manifests transcription jobs depend on that would fail."""
     t = tables(spark, source)
