@@ -22,6 +22,7 @@ file system Spark can write to.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -45,6 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def _log_rows(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
+    """Log rows built from literals in one partition (no Python rows to
+    serialize, so writing a log costs one small JVM-side job)."""
+    structs = [F.struct(*[F.lit(v).cast("string").alias(f.name)
+                          for v, f in zip(row, LOG_SCHEMA.fields)]) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+
+
 def _read_log(spark: SparkSession, path: str) -> list:
     try:
         return spark.read.schema(LOG_SCHEMA).json(path).collect()
@@ -74,8 +83,8 @@ class TableStore:
         path = self.table_dir(version, name)
         if not self.is_written(version, name):
             df.write.mode("overwrite").parquet(path)
-            self.spark.createDataFrame([(version, name, path)], LOG_SCHEMA) \
-                .coalesce(1).write.mode("overwrite").json(self._log_dir(version, name))
+            _log_rows(self.spark, [(version, name, path)]) \
+                .write.mode("overwrite").json(self._log_dir(version, name))
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, version: str, name: str, schema: T.StructType) -> DataFrame:
@@ -83,8 +92,8 @@ class TableStore:
 
     def publish(self, version: str, paths: dict[str, str]) -> None:
         rows = [(version, n, p) for n, p in paths.items()]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1) \
-            .write.mode("overwrite").json(f"{self.root}/_published/{version}")
+        _log_rows(self.spark, rows).write.mode("overwrite").json(
+            f"{self.root}/_published/{version}")
 
     def published(self, version: str) -> dict[str, str] | None:
         rows = _read_log(self.spark, f"{self.root}/_published/{version}")
