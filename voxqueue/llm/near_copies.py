@@ -214,8 +214,8 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``n_links`` the number of verified links of that text.
 
     A null text counts as empty, and texts without words are copies only of
-    equal texts. Rows with a null doc_id are left out, a doc_id that occurs
-    twice has the text of its largest row. Other columns are ignored.
+    equal texts. Rows with a null doc_id are left out. A doc_id that repeats
+    has as many rows in the result. Other columns are ignored.
     """
     documents = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
