@@ -12,8 +12,11 @@ the square of their similarity, and not if the shared parts changed places.
    pairs. The leader is the text that shares most with others, which in a
    family of edited copies is the one nearest to all.
 3. Each pair is verified by a banded alignment of its shingles.
-4. Linked texts form a class. Buckets that still hold several classes get
-   other leaders, until a round links nothing new.
+4. Linked texts form a class. Texts whose bucket still holds other classes
+   are compared once more, with a leader from the largest class there, and in
+   narrower buckets of texts that share two sketches.
+
+A family of copies thus costs a few comparisons per text, however large it is.
 
 Similarity is the number of aligned shingles over those of both texts
 together, so 0.8 means the same as for sets of shingles where text was
@@ -176,18 +179,12 @@ def _verify(least: float):
     return run
 
 
-def _pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pair each text of a bucket with the bucket's leader: (leader, member)."""
-    if turn == 0:
-        weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
-        members = members.join(weight, "id")
-    else:
-        members = members.withColumn("weight", F.xxhash64("id", "sketch", F.lit(turn)))
-    leaders = members.groupBy("sketch").agg(F.max(F.struct("weight", F.xxhash64("id"), "id")).alias("top"))
-    return (members.join(leaders.select("sketch", F.col("top.id").alias("leader")), "sketch")
-            .where("id <> leader")
-            .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"), "leader")
-            .groupBy("a", "b").agg(F.min("leader").alias("leader")))
+def _pairs(members: DataFrame) -> DataFrame:
+    """Pair each text of a bucket with the leader, the one of most ``weight``, unless their classes are one."""
+    leaders = members.groupBy("sketch").agg(F.max(F.struct("weight", F.xxhash64("sketch", "id"), "id", "root")).alias("top"))
+    leaders = leaders.select("sketch", F.col("top.id").alias("leader"), F.col("top.root").alias("other"))
+    return (members.join(leaders, "sketch").where("root <> other")
+            .groupBy(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).agg(F.min("leader").alias("leader")))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -226,32 +223,25 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "sketch").checkpoint()
     # Only texts in a bucket are ever compared: one pass takes them out of the table.
-    compared = members.select("id").distinct().join(
-        documents.withColumnRenamed("doc_id", "id"), "id").select("id", "text").checkpoint()
-
-    links = tried = None
-    classes = members.select("id", F.col("id").alias("root")).distinct()
-    turn, open_members = 0, members
-    while True:
-        pairs = _pairs(open_members, turn)
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        new = _links(pairs, compared, least).checkpoint()
-        if not new.take(1):
-            break
-        links = new if links is None else links.unionByName(new)
-        tried = pairs.select("a", "b") if tried is None else tried.unionByName(pairs.select("a", "b"))
-        classes = connected(links.select("a", "b"))
-        rooted = members.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = rooted.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        open_members = rooted.join(mixed.select("sketch"), "sketch", "left_semi").select("id", "sketch", "n")
-        turn += 1
+    centre = members.groupBy("id").agg(F.sum("n").alias("weight")).checkpoint()
+    compared = centre.select("id").join(documents.withColumnRenamed("doc_id", "id"), "id").select("id", "text").checkpoint()
+
+    # First the text of each bucket that shares most with others leads it.
+    pairs = _pairs(members.join(centre, "id").select("id", "sketch", "weight", F.col("id").alias("root")))
+    links = _links(pairs, compared, least).checkpoint()
+
+    # Then texts left outside look for others in their buckets, and in narrower ones where two sketches agree.
+    classes = connected(links.select("a", "b"))
+    sizes = classes.groupBy("root").agg(F.count("*").alias("weight"))
+    rooted = centre.select("id").join(classes.join(sizes, "root"), "id", "left").select(
+        "id", F.coalesce("root", "id").alias("root"), F.coalesce("weight", F.lit(1)).alias("weight"))
+    following = F.transform("sketches", lambda x, k: F.xxhash64(x, F.col("sketches")[(k + 1) % SKETCHES]))
+    narrow = texts.select("id", F.explode(F.concat("sketches", following)).alias("sketch")).join(rooted, "id")
+    links = links.unionByName(_links(_pairs(narrow), compared, least)).checkpoint()
+    classes = connected(links.select("a", "b"))
 
     first = texts.select("digest", F.col("id").alias("copy_of"))
     out = sketched.select("doc_id", "digest").join(first, "digest").drop("digest")
-    if links is None:
-        return out.select("doc_id", F.col("copy_of").alias("class_id"), "copy_of", F.lit(0).cast("long").alias("n_links"))
     degree = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))
     return (out.join(classes.withColumnRenamed("id", "copy_of"), "copy_of", "left").join(degree, "copy_of", "left")
             .select("doc_id", F.coalesce("root", "copy_of").alias("class_id"), "copy_of",
