@@ -25,12 +25,14 @@ from voxqueue import schemas
 
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
 
 # Text of an integer index: optional sign, then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def _c(col: str | Column) -> Column:

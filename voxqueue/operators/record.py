@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from voxqueue import schemas
 from voxqueue.functions import states
+from voxqueue.functions.times import moment
 
 JOB_KEY = ["job_master_id", "job_sub_id"]
 
 
 def _ts(ts: datetime) -> Column:
-    return F.lit(ts).cast("timestamp_ntz")
+    return moment(ts)
 
 
 def upsert_results(job_sub_results: DataFrame, outcomes: DataFrame, ts: datetime) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from voxqueue import schemas
 from voxqueue.functions import states
+from voxqueue.functions.times import moment
 from voxqueue.operators.joins import broadcast_if_small
 
 H = schemas.HIERARCHY
@@ -162,7 +163,7 @@ def mark_complete(table: DataFrame, done: DataFrame, key: list[str],
         if f.name == state_col:
             out.append(F.when(hit, F.lit(states.COMPLETE)).otherwise(F.col(f.name)).alias(f.name))
         elif f.name == "updated_datetime":
-            out.append(F.when(hit, F.lit(ts).cast("timestamp_ntz"))
+            out.append(F.when(hit, moment(ts))
                        .otherwise(F.col(f.name)).alias(f.name))
         else:
             out.append(F.col(f.name))
@@ -200,7 +201,7 @@ class RollUp:
 
     def marked(self, ts: datetime) -> DataFrame:
         """One row per unit marked COMPLETE, at every level."""
-        t = F.lit(ts).cast("timestamp_ntz").alias("updated_datetime")
+        t = moment(ts).alias("updated_datetime")
         seg = self.marked_segments.select(
             F.lit("segment").alias("unit_level"), *H, F.col("id").alias("unit_id"), t)
         sec = self.marked_sections.select(

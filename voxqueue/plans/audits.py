@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from voxqueue import schemas
 from voxqueue.functions import manifest, states
 from voxqueue.functions.language import lang_code
+from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import rollup as r
 from voxqueue.operators import transcribe as tr
@@ -114,7 +115,7 @@ def blocked_jobs(spark: SparkSession, source: str) -> DataFrame:
 
 def stuck_jobs(spark: SparkSession, source: str, ts=None) -> DataFrame:
     """Transcription jobs left in PROGRESS, which no pass selects again."""
-    at = F.lit(ts or PASS_TIME).cast("timestamp_ntz")
+    at = moment(ts or PASS_TIME)
     since = F.coalesce("updated_datetime", "created_datetime")
     micros = F.timestamp_diff("MICROSECOND", since, at)
     return (

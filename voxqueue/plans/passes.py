@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from voxqueue import schemas
 from voxqueue.functions import states
+from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import record, rollup, transcribe
 from voxqueue.operators.joins import broadcast_if_small
@@ -164,7 +165,7 @@ def _report(spark: SparkSession, old: Tables, new: Tables, outcomes: DataFrame,
     audit table has no time column: its candidates are the rows of the
     jobs the pass processed.
     """
-    stamp = F.lit(ts).cast("timestamp_ntz")
+    stamp = moment(ts)
     jobs = broadcast_if_small(outcomes.select(*q.JOB_KEY).distinct())
     rows = []
     for name, df in new.items():

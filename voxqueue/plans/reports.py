@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxqueue.functions import language, states
+from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import transcribe as tr
 from voxqueue.operators.recognize import ReplyTableRecognizer
@@ -74,7 +75,7 @@ def completion_latency_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def backlog_age_quantiles(spark: SparkSession, source: str, ts=PASS_TIME) -> DataFrame:
-    age = _seconds("created_datetime", F.lit(ts).cast("timestamp_ntz")) / F.lit(3600.0)
+    age = _seconds("created_datetime", moment(ts)) / F.lit(3600.0)
     return q.pending_jobs(table(spark, source, "job_subs")).groupBy("project_id").agg(
         F.count(F.lit(1)).alias("pending"),
         F.count_if(states.is_("state", states.FAIL)).alias("retries"),

@@ -137,6 +137,9 @@ def stream_passes(
         if store.published(version) is not None:
             return
         previous = store.published(version_of(batch_id - 1)) if batch_id > 0 else None
+        if batch_id > 0 and previous is None:
+            # Starting again from the first tables would lose all earlier passes.
+            raise ValueError(f"the store lacks version {version_of(batch_id - 1)}, which the checkpoint continues")
         current = previous or dict(initial)
         old = read_tables(spark, current)
         arrived = old.job_subs.unionByName(batch.select(*schemas.JOB_SUBS.fieldNames()))
