@@ -80,33 +80,18 @@ def parse_manifest(value):
     if not isinstance(obj, dict):
         return True, None
     clips = obj.get("audioResultBySegment")
-    if clips is not None:
-        if not isinstance(clips, list):
-            return True, None
-        for c in clips:
-            if c is None:
-                continue
-            if not isinstance(c, dict):
-                return True, None
-            af = c.get("audioFile")
-            if af is not None and not isinstance(af, dict):
-                return True, None
-            idx = c.get("index")
-            if idx is None:
-                continue
-            if isinstance(idx, bool) or isinstance(idx, float):
+    if not isinstance(clips, list):
+        obj.pop("audioResultBySegment", None)
+        clips = []
+    for c in clips:
+        idx = c.get("index") if isinstance(c, dict) else None
+        if isinstance(idx, str):
+            if not INT_TEXT.fullmatch(idx):
                 return True, None
-            if isinstance(idx, int):
-                if not -2**31 <= idx < 2**31:
-                    return True, None
-            elif isinstance(idx, str):
-                if not INT_TEXT.match(idx) or not -2**31 <= int(idx) < 2**31:
-                    return True, None
-            else:
-                return True, None
-    af = obj.get("audioFile")
-    if af is not None and not isinstance(af, dict):
-        return True, None
+        elif idx is not None and type(idx) is not int:
+            return True, None
+        if idx is not None and not -2**31 <= int(idx) < 2**31:
+            return True, None
     return False, obj
 
 

@@ -32,7 +32,7 @@ def test_client_recognizer_pass(spark):
     snap = Snapshot(source)
     want = outcomes(snap)
     calls = spark.sparkContext.accumulator(0)
-    recognizer = PandasRecognizer(lambda: make_client(calls), partitions=4)
+    recognizer = PandasRecognizer(lambda: make_client(calls), clips_per_task=50)
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     res = passes.run_pass(spark, source_paths(source), store, "pass-0001",
                           recognizer=lambda tables: recognizer)

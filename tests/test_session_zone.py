@@ -23,6 +23,12 @@ def test_a_moment_does_not_depend_on_the_session_zone(spark, zone):
 
 
 def test_only_json_is_a_manifest(spark):
-    texts = ["{'audioFile': null}", '{"recordTime": NaN}', '{"audioResultBySegment": [{"index": "3\\n"}]}', '{"audioResultBySegment": [{"index": "3"}]}']
+    # Made-up manifests, and whether they are unusable.
+    texts = {
+        "{'audioFile': null}": True, '{"recordTime": NaN}': True, "[1]": True, '"{}"': True, "{} tail": False,
+        '{"audioResultBySegment": [{"index": "3\\n"}]}': True, '{"audioResultBySegment": [{"index": "3"}]}': False,
+        '{"audioResultBySegment": [{"index": 3.0}]}': True, '{"audioResultBySegment": [5, null]}': False,
+        '{"audioFile": "x", "audioResultBySegment": []}': False,
+    }
     rows = spark.createDataFrame([(x,) for x in texts], "value string").select(manifest.parse("value").alias("m"))
-    assert [x[0] for x in rows.select(manifest.is_bad(F.col("m"))).collect()] == [True, True, True, False]
+    assert [x[0] for x in rows.select(manifest.is_bad(F.col("m"))).collect()] == list(texts.values())

@@ -8,12 +8,17 @@ A manifest is the JSON object stored by a recording job::
 Parsing rules:
 
 * null, empty or blank text, text that is not JSON, and JSON that is not an
-  object (an array, a string, a number) are bad manifests;
+  object (an array, a string, a number) are bad manifests, and so is an
+  object that names a field twice;
 * field names may be unquoted, and text after the first complete object is
   ignored;
 * a clip ``index`` may be a JSON integer or a string of an optional sign and
   digits; anything else (``"x3"``, ``3.5``, ``true``) makes the manifest bad.
-  A missing or null index means 0.
+  A missing or null index means 0;
+* any other field of an unexpected type counts as missing.
+
+JSON is read into variants, which keep the type that each value has in the
+text: ``3`` and ``"3"`` stay apart.
 """
 
 from __future__ import annotations
@@ -21,13 +26,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voxqueue import schemas
-
 JSON_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt",
     "mode": "PERMISSIVE",
 }
 
@@ -40,40 +42,60 @@ def _c(col: str | Column) -> Column:
 
 
 def parse(value: str | Column) -> Column:
-    """The manifest struct of a JSON text (null for null or blank text)."""
-    return F.from_json(_c(value), schemas.MANIFEST, JSON_OPTIONS)
+    """The first JSON value of a text as a variant; null if there is none."""
+    return F.from_json(_c(value), "variant", JSON_OPTIONS)
+
+
+def is_object(json: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(json).startswith("OBJECT<"), F.lit(False))
+
+
+def items(json: Column) -> Column:
+    """The elements of a JSON array as variants; null for anything else."""
+    return F.try_variant_get(json, "$", "array<variant>")
+
+
+def text(json: Column, path: str) -> Column:
+    """The value at ``path`` as text; null if it is missing or null."""
+    return F.try_variant_get(json, path, "string")
+
+
+def _kind(json: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(json, path, "variant"))
+
+
+def integer(json: Column, path: str, kind: str = "int") -> Column:
+    """The value at ``path`` if it is a JSON integer that fits ``kind``, else null."""
+    return F.when(_kind(json, path) == "BIGINT", F.try_variant_get(json, path, kind))
+
+
+def string(json: Column, path: str) -> Column:
+    """The value at ``path`` if it is a JSON string, else null."""
+    return F.when(_kind(json, path) == "STRING", text(json, path))
 
 
-def bad_index(index: Column) -> Column:
-    """True for an index text that is present but not an int32 integer."""
-    return index.isNotNull() & (
-        ~index.rlike(INTEGER_TEXT) | index.try_cast("int").isNull()
-    )
+def bad_index(clip: Column) -> Column:
+    """True for an index that is present but neither an integer nor the text of one."""
+    index = text(clip, "$.index")
+    readable = _kind(clip, "$.index").isin("BIGINT", "STRING") & index.rlike(INTEGER_TEXT) & index.try_cast("int").isNotNull()
+    return index.isNotNull() & ~readable
 
 
 def is_bad(manifest: str | Column) -> Column:
     """True when a parsed manifest cannot be used at all."""
     m = _c(manifest)
-    some_bad_index = F.exists(
-        m["audioResultBySegment"],
-        lambda clip: clip.isNotNull() & bad_index(clip["index"]),
-    )
-    return (
-        m.isNull()
-        | m["_corrupt"].isNotNull()
-        | F.coalesce(some_bad_index, F.lit(False))
-    )
+    return ~is_object(m) | F.coalesce(F.exists(clip_list(m), bad_index), F.lit(False))
 
 
-def clip_index(index: Column) -> Column:
-    """Integer value of a validated index text; missing or null means 0."""
-    return F.coalesce(index.try_cast("int"), F.lit(0))
+def clip_index(clip: Column) -> Column:
+    """The index of a clip of a usable manifest; missing or null means 0."""
+    return F.coalesce(text(clip, "$.index").try_cast("int"), F.lit(0))
 
 
 def clip_list(manifest: str | Column) -> Column:
-    return _c(manifest)["audioResultBySegment"]
+    return F.try_variant_get(_c(manifest), "$.audioResultBySegment", "array<variant>")
 
 
 def clip_path(clip: Column) -> Column:
     """filePath of a clip; null when the clip or its audioFile is null."""
-    return clip["audioFile"]["filePath"]
+    return text(clip, "$.audioFile.filePath")

@@ -1,22 +1,16 @@
-"""Join helpers: broadcast only sides whose size has been checked."""
+"""Join helpers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest dimension side that is shipped to every executor.
-BROADCAST_MAX_ROWS = 200_000
 
+def spread(key: str, *by: str) -> Column:
+    """A second join key for rows whose ``key`` is often null.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The side is checkpointed once to the session's checkpoint folder and
-    counted there, so checking its size does not compute it a second time,
-    and a side that has grown large falls back to a shuffle join instead of
-    exhausting executor memory.
+    Such rows match nothing, yet a left join would send all of them to one
+    task. Here they get a hash of ``by``, and rows with a key get 0, which the
+    other side of the join carries too.
     """
-    stored = df.checkpoint(eager=True)
-    n = stored.count()
-    return F.broadcast(stored) if n <= max_rows else stored
+    return F.when(F.col(key).isNull(), F.xxhash64(*by)).otherwise(F.lit(0).cast("bigint"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxqueue.functions import states
-from voxqueue.operators.joins import broadcast_if_small
 
 JOB_KEY = ["job_master_id", "job_sub_id"]
 
@@ -67,15 +66,10 @@ def with_predecessor_result(jobs: DataFrame, job_sub_results: DataFrame) -> Data
 
     Jobs whose ``pre_job_id`` is null or has no stored result are not ready
     and are dropped. Results are first cut down to the predecessors of these
-    jobs (a semi-join, broadcast when the jobs are few), so the values of
-    every other stored result are never shuffled. A stream of jobs is
-    joined to the first results of the whole table instead.
+    jobs, so that only their values are aggregated.
     """
-    inputs = job_sub_results
-    if not jobs.isStreaming:
-        wanted = jobs.select(F.col("pre_job_id").alias("job_master_id")).filter(
-            F.col("job_master_id").isNotNull())
-        inputs = inputs.join(broadcast_if_small(wanted), "job_master_id", "left_semi")
+    wanted = jobs.select(F.col("pre_job_id").alias("job_master_id"))
+    inputs = job_sub_results.join(wanted, "job_master_id", "left_semi")
     return jobs.join(first_results(inputs), "pre_job_id", "inner")
 
 
@@ -87,7 +81,7 @@ def with_project(
     typed = projects.filter(states.is_("project_type_code", project_type)).select(
         F.col("id").alias("master_project_id"), "to_lang", "project_type_code"
     )
-    return jobs.join(broadcast_if_small(typed), "master_project_id", "inner")
+    return jobs.join(typed, "master_project_id", "inner")
 
 
 def history_counts(job_sub_histories: DataFrame) -> DataFrame:
@@ -98,11 +92,11 @@ def history_counts(job_sub_histories: DataFrame) -> DataFrame:
     by job key; both aggregations then run inside that partitioning, with
     no second shuffle.
     """
-    per_id = (
-        job_sub_histories.select(*JOB_KEY, "id")
-        .repartition(*JOB_KEY)
-        .groupBy(*JOB_KEY, "id").agg(F.count(F.lit(1)).alias("_n"))
-    )
+    return _count_rows(job_sub_histories.select(*JOB_KEY, "id").repartition(*JOB_KEY))
+
+
+def _count_rows(histories: DataFrame) -> DataFrame:
+    per_id = histories.groupBy(*JOB_KEY, "id").agg(F.count(F.lit(1)).alias("_n"))
     return per_id.groupBy(*JOB_KEY).agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -110,18 +104,18 @@ def history_counts(job_sub_histories: DataFrame) -> DataFrame:
     )
 
 
-def with_history_count(jobs: DataFrame, job_sub_histories: DataFrame) -> DataFrame:
+def with_history_count(jobs: DataFrame, job_sub_histories: DataFrame,
+                       keys: DataFrame | None = None) -> DataFrame:
     """Attach ``history_cnt`` (distinct audit rows, 0 if none) and
     ``next_history_id`` (highest id plus 1, 1 if none).
 
-    Only the audit rows of these jobs are counted: the audit table, the
-    largest of all, is semi-joined to the job keys (broadcast when the jobs
-    are few) before it is shuffled.
+    Only the audit rows of these jobs are counted. ``keys`` may name them by
+    a table that is cheaper to compute than ``jobs`` and holds at least its
+    job keys.
     """
-    relevant = job_sub_histories
-    if not jobs.isStreaming:
-        relevant = relevant.join(broadcast_if_small(jobs.select(*JOB_KEY)), JOB_KEY, "left_semi")
-    counts = history_counts(relevant).select(
+    wanted = (jobs if keys is None else keys).select(*JOB_KEY)
+    relevant = job_sub_histories.select(*JOB_KEY, "id").join(wanted, JOB_KEY, "left_semi")
+    counts = _count_rows(relevant).select(
         *JOB_KEY, F.col("distinct_rows").alias("_cnt"), F.col("max_id").alias("_max")
     )
     return (
@@ -154,11 +148,11 @@ def work_queue(
     Returns the queue columns plus ``master_project_id``, ``document_id``
     and ``next_history_id``, which recording a pass needs.
     """
-    jobs = pending_jobs(job_subs, process)
-    jobs = with_master(jobs, job_masters)
+    pending = pending_jobs(job_subs, process)
+    jobs = with_master(pending, job_masters)
     jobs = with_project(jobs, projects, project_type)
     jobs = with_predecessor_result(jobs, job_sub_results)
-    jobs = with_history_count(jobs, job_sub_histories)
+    jobs = with_history_count(jobs, job_sub_histories, pending)
     return jobs.select(*QUEUE_COLUMNS, "master_project_id", "document_id", "next_history_id")
 
 

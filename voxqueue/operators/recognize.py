@@ -3,8 +3,8 @@
 A recognizer receives clip rows (``job_master_id, job_sub_id, pos, path,
 lang_code`` and, when it needs the audio, ``content``) and returns the same
 rows without audio plus ``results`` (an ordered list of results, each a
-list of alternatives, best first) and ``failed`` (the call raised; results
-is then null). Requests declare 16-bit linear PCM at 16 kHz.
+list of alternatives, best first) and ``failed`` (the call raised, or there
+was no audio to send; results is then null). Requests declare 16-bit linear PCM at 16 kHz.
 
 Two implementations:
 
@@ -31,16 +31,18 @@ from pyspark.sql import types as T
 
 from voxqueue import schemas
 
-CLIP_KEY = ["job_master_id", "job_sub_id", "pos"]
-
 ENCODING = "LINEAR16"
 SAMPLE_RATE_HZ = 16000
 
+CLIPS_PER_TASK = 500
+"""Clips that one task sends to a client, and at most sends again when it is retried."""
+
 
 class Recognizer(ABC):
     """Recognizes clips in their job's language."""
 
     needs_audio: bool = True
+    clips_per_task: int = CLIPS_PER_TASK
     encoding: str = ENCODING
     sample_rate_hz: int = SAMPLE_RATE_HZ
 
@@ -90,16 +92,18 @@ Client = Callable[[bytes, str, str, int], list]
 class PandasRecognizer(Recognizer):
     """Runs ``client_factory()`` once per partition and calls it per clip.
 
-    Clips are hash-partitioned by clip key into ``partitions`` tasks, which
-    also spreads the clips of long manifests over the cluster. Audio bytes
-    are dropped from the output as soon as a clip is recognized.
+    Clips are recognized where they are, so fetched audio is not shuffled
+    again; ``clips_per_task`` tells the caller how to divide them. Clips
+    without audio are not sent. Audio bytes are dropped from the output as
+    soon as a clip is recognized.
     """
 
     needs_audio = True
 
-    def __init__(self, client_factory: Callable[[], Client], partitions: int | None = None):
+    def __init__(self, client_factory: Callable[[], Client],
+                 clips_per_task: int = CLIPS_PER_TASK):
         self.client_factory = client_factory
-        self.partitions = partitions
+        self.clips_per_task = clips_per_task
 
     def recognize(self, clips: DataFrame) -> DataFrame:
         factory = self.client_factory
@@ -117,7 +121,7 @@ class PandasRecognizer(Recognizer):
                 results, failed = [], []
                 for content, lang in zip(pdf["content"], pdf["lang_code"]):
                     try:
-                        reply = client(content, lang, encoding, rate)
+                        reply = None if content is None else client(content, lang, encoding, rate)
                         results.append([list(r) for r in reply] if reply is not None else None)
                         failed.append(reply is None)
                     except Exception:
@@ -128,5 +132,4 @@ class PandasRecognizer(Recognizer):
                 out["failed"] = failed
                 yield out
 
-        n = self.partitions or clips.sparkSession.sparkContext.defaultParallelism
-        return clips.repartition(n, *CLIP_KEY).mapInPandas(run, out_schema)
+        return clips.mapInPandas(run, out_schema)

@@ -124,7 +124,9 @@ def fail_jobs(job_subs: DataFrame, job_masters: DataFrame, job_sub_histories: Da
     masters = listed.select(F.col("job_master_id").alias("id")).distinct()
     new_masters = _overlay(job_masters, masters, ["id"],
                            {"current_state": F.lit(states.FAIL), "updated_datetime": _ts(ts)})
-    max_ids = job_sub_histories.groupBy(*JOB_KEY).agg(F.max("id").alias("_max"))
+    audited = job_sub_histories.join(
+        listed.select("job_master_id", F.col("id").alias("job_sub_id")), JOB_KEY, "left_semi")
+    max_ids = audited.groupBy(*JOB_KEY).agg(F.max("id").alias("_max"))
     rows = (
         listed.withColumnRenamed("id", "job_sub_id")
         .join(max_ids, JOB_KEY, "left")

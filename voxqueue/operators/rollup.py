@@ -21,7 +21,6 @@ can change.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 from voxqueue import schemas
 from voxqueue.functions import states
 from voxqueue.functions.times import moment
-from voxqueue.operators.joins import broadcast_if_small
 
 H = schemas.HIERARCHY
 
@@ -102,10 +100,9 @@ def _all_done() -> Column:
 
 
 def _children_of(children: DataFrame, units: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``children`` under one of ``units`` (a semi-join on ``key``,
-    broadcast when the units are few), so only the open part of the
-    hierarchy is aggregated and shuffled."""
-    return children.join(broadcast_if_small(units.select(*key)), key, "left_semi")
+    """Rows of ``children`` under one of ``units``, so only the open part of
+    the hierarchy is aggregated."""
+    return children.join(units.select(*key), key, "left_semi")
 
 
 def completed_segments(segments: DataFrame, job_masters: DataFrame,
@@ -190,40 +187,13 @@ def mark_complete_assignees(section_users: DataFrame, job_subs: DataFrame, ts: d
     return mark_complete(section_users, done, [*H, "user_id", "process_code"], ts)
 
 
-@dataclass(frozen=True)
-class RollUp:
-    segments: DataFrame
-    sections: DataFrame
-    section_users: DataFrame
-    marked_segments: DataFrame
-    marked_sections: DataFrame
-    marked_assignees: DataFrame
-
-    def marked(self, ts: datetime) -> DataFrame:
-        """One row per unit marked COMPLETE, at every level."""
-        t = moment(ts).alias("updated_datetime")
-        seg = self.marked_segments.select(
-            F.lit("segment").alias("unit_level"), *H, F.col("id").alias("unit_id"), t)
-        sec = self.marked_sections.select(
-            F.lit("section").alias("unit_level"), "project_id", "document_id",
-            F.col("id").alias("section_id"), F.lit(None).cast("bigint").alias("unit_id"), t)
-        asg = self.marked_assignees.select(
-            F.lit("assignee").alias("unit_level"), *H, F.col("user_id").alias("unit_id"), t)
-        return seg.unionByName(sec).unionByName(asg)
-
-
-def roll_up(job_masters: DataFrame, job_subs: DataFrame, segments: DataFrame,
-            sections: DataFrame, section_users: DataFrame, ts: datetime,
-            process: str = states.STT) -> RollUp:
-    """Complete segments, then sections over the updated segments, then
-    assignees. Callers that write the result should write ``segments``
-    first and compute sections from the written copy to cut lineage."""
-    done_seg = completed_segments(segments, job_masters, process)
-    new_segments = mark_complete(segments, done_seg, [*H, "id"], ts)
-    done_sec = completed_sections(sections, new_segments, process)
-    new_sections = mark_complete(sections, done_sec, ["project_id", "document_id", "id"], ts)
-    done_asg = completed_assignees(section_users, job_subs, process)
-    new_users = mark_complete(
-        section_users, done_asg.withColumn("process_code", F.lit(process)),
-        [*H, "user_id", "process_code"], ts)
-    return RollUp(new_segments, new_sections, new_users, done_seg, done_sec, done_asg)
+def marked_units(segments: DataFrame, sections: DataFrame, assignees: DataFrame,
+                 ts: datetime) -> DataFrame:
+    """One row per unit marked COMPLETE, at every level."""
+    t = moment(ts).alias("updated_datetime")
+    seg = segments.select(F.lit("segment").alias("unit_level"), *H, F.col("id").alias("unit_id"), t)
+    sec = sections.select(
+        F.lit("section").alias("unit_level"), "project_id", "document_id",
+        F.col("id").alias("section_id"), F.lit(None).cast("bigint").alias("unit_id"), t)
+    asg = assignees.select(F.lit("assignee").alias("unit_level"), *H, F.col("user_id").alias("unit_id"), t)
+    return seg.unionByName(sec).unionByName(asg)

@@ -15,22 +15,23 @@ A failure stores ``ERROR``; a success stores the JSON list of
 filtered out before any recognizer call, since a filter after the call
 would save nothing.
 
-Data movement: clips are exploded in place (no shuffle), joined to the
-audio store by path (one shuffle of clips; the store is first cut to the
-referenced paths by a semi-join and collapsed to one row per path),
-recognized, and regrouped by job (one shuffle of clip transcripts, each
-group bounded by its manifest's length).
+Data movement: clips are exploded in place (no shuffle) and joined to the
+audio store by path. A recognizer that needs no audio gets only which paths
+are stored, so no audio is shuffled; one that needs it gets the bytes from a
+single scan of the store. Clip transcripts are regrouped by job (one shuffle,
+each group bounded by its manifest's length).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxqueue.functions import language, manifest, states, transcript
-from voxqueue.operators.joins import broadcast_if_small
+from voxqueue.operators.joins import spread
 from voxqueue.operators.recognize import Recognizer
 
 JOB_KEY = ["job_master_id", "job_sub_id"]
@@ -52,8 +53,8 @@ def parse_manifests(queue: DataFrame) -> DataFrame:
         queue
         .withColumn("manifest", manifest.parse("value"))
         .withColumn("bad_manifest", bad)
-        .withColumn("record_time", F.when(~bad, m["recordTime"]))
-        .withColumn("recording_path", F.when(~bad, m["audioFile"]["filePath"]))
+        .withColumn("record_time", F.when(~bad, manifest.text(m, "$.recordTime")))
+        .withColumn("recording_path", F.when(~bad, manifest.clip_path(m)))
         .withColumn("has_clip_list", F.when(~bad, clips.isNotNull()))
         .withColumn("clip_count", F.when(~bad, F.size(clips)).cast("int"))
         .withColumn("clip_count", F.when(F.col("has_clip_list"), F.col("clip_count")).cast("int"))
@@ -78,9 +79,9 @@ def explode_clips(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame
     return exploded.select(
         *JOB_KEY, *keep,
         F.col("pos").cast("int").alias("pos"),
-        manifest.clip_index(F.col("clip")["index"]).cast("int").alias("clip_index"),
+        manifest.clip_index(F.col("clip")).alias("clip_index"),
         manifest.clip_path(F.col("clip")).alias("path"),
-        F.col("clip")["audioFile"]["storageFileName"].alias("file_name"),
+        manifest.text(F.col("clip"), "$.audioFile.storageFileName").alias("file_name"),
     )
 
 
@@ -95,55 +96,33 @@ def audio_index(audio_store: DataFrame) -> DataFrame:
     )
 
 
-def distinct_audio(audio_store: DataFrame) -> DataFrame:
-    """One row per path. Rows sharing a path are copies, so any one serves;
-    the window keeps the partitioning by path for the join that follows."""
-    w = Window.partitionBy("path").orderBy("path")
-    return (
-        audio_store
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
-
-
-def referenced_audio(audio_store: DataFrame, clips: DataFrame) -> DataFrame:
-    """The store rows whose path some clip references.
-
-    A semi-join on the path, broadcast when the clips are few, so the
-    audio of every other stored object is dropped at the scan and never
-    shuffled.
-    """
-    paths = clips.select("path").filter(F.col("path").isNotNull())
-    return audio_store.join(broadcast_if_small(paths), "path", "left_semi")
-
-
-def fetch_audio(clips: DataFrame, audio_store: DataFrame, with_content: bool = True) -> DataFrame:
+def fetch_audio(clips: DataFrame, audio_store: DataFrame, with_content: bool = True,
+                tasks: int | None = None) -> DataFrame:
     """Attach each clip's audio by exact path and flag missing audio.
 
     ``missing`` is true when the path is null, nothing is stored under it,
     or its content is null; zero-byte content is present. Clips are never
-    dropped or repeated. Only the referenced part of the store is read on
-    (``referenced_audio``). With ``with_content=False`` only availability
-    and size are looked up and no audio bytes move.
+    dropped or repeated. With ``with_content=False`` only availability and
+    size are looked up: the store is reduced to these facts before it is
+    shuffled. Rows of the store that share a path are copies, so any one
+    serves. ``tasks`` sets into how many tasks the clips are divided.
     """
-    audio_store = referenced_audio(audio_store, clips)
+    key = ["path", "_spread"]
+    clips = clips.withColumn("_spread", spread("path", *CLIP_KEY))
+    if tasks:
+        clips = clips.repartition(tasks, *key)
     if with_content:
-        audio = distinct_audio(audio_store).select(
-            "path", "content", F.lit(True).alias("_stored_row"))
-        joined = clips.join(audio, "path", "left")
-        missing = F.col("path").isNull() | F.col("content").isNull()
-        return (joined.withColumn("missing", missing)
-                .withColumn("audio_bytes", F.length("content").cast("bigint"))
-                .drop("_stored_row"))
-    joined = clips.join(audio_index(audio_store), "path", "left")
-    missing = F.col("path").isNull() | ~F.coalesce(F.col("_stored"), F.lit(False))
-    return (
-        joined
-        .withColumn("missing", missing)
-        .withColumn("audio_bytes", F.when(~F.col("missing"), F.col("_bytes")))
-        .drop("_stored", "_bytes")
-    )
+        copies = Window.partitionBy(*key).orderBy(F.col("content").isNull())
+        audio = (audio_store.withColumn("_spread", F.lit(0).cast("bigint"))
+                 .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy"))
+        stored, size = F.col("content").isNotNull(), F.length("content").cast("bigint")
+    else:
+        audio = audio_index(audio_store).withColumn("_spread", F.lit(0).cast("bigint"))
+        stored, size = F.coalesce(F.col("_stored"), F.lit(False)), F.col("_bytes")
+    return (clips.join(audio, key, "left")
+            .withColumn("missing", ~stored)
+            .withColumn("audio_bytes", size)
+            .drop("_spread", "_stored", "_bytes"))
 
 
 def best_transcripts(recognized: DataFrame) -> DataFrame:
@@ -172,12 +151,14 @@ def pre_checks(parsed: DataFrame) -> DataFrame:
 class ClipWork:
     """Intermediate frames of transcription, exposed for reporting."""
 
-    checked: DataFrame    # queued jobs with pre_reason, lang_code, manifest facts
-    clips: DataFrame      # clips of jobs passing the checks, with missing flag
-    recognized: DataFrame # recognizer output for fetchable clips, with stt_text
+    checked: DataFrame    # queued jobs with pre_reason and manifest facts
     clip_results: DataFrame  # per clip: index, stt_text, error
 
 
+CHECKED_COLUMNS = [*JOB_KEY, "manifest", "bad_manifest", "has_clip_list", "clip_count", "lang_code",
+                   "pre_reason", "user_id", "reject_state", "next_history_id", "master_project_id"]
+
+
 def clip_work(queue: DataFrame, audio_store: DataFrame, recognizer: Recognizer) -> ClipWork:
     """Check, explode, fetch and recognize the clips of the queued jobs.
 
@@ -186,23 +167,20 @@ def clip_work(queue: DataFrame, audio_store: DataFrame, recognizer: Recognizer)
     checkpointed once to the session's checkpoint folder instead of
     selecting and parsing the queue three times.
     """
-    checked = pre_checks(parse_manifests(queue)).checkpoint(eager=True)
+    checked = pre_checks(parse_manifests(queue)).select(*CHECKED_COLUMNS).checkpoint(eager=True)
     ok = checked.filter(F.col("pre_reason").isNull())
-    clips = fetch_audio(
-        explode_clips(ok, keep=["lang_code"]), audio_store, with_content=recognizer.needs_audio
-    )
-    fetchable = clips.filter(~F.col("missing")).drop("missing", "audio_bytes")
-    recognized = best_transcripts(recognizer.recognize(fetchable))
-    missing_rows = clips.filter(F.col("missing")).select(
-        *CLIP_KEY, "clip_index",
-        F.lit(None).cast("string").alias("stt_text"),
-        F.lit(states.AUDIO_MISSING).alias("error"),
-    )
-    recognized_rows = recognized.select(
-        *CLIP_KEY, "clip_index", "stt_text",
-        F.when(F.col("failed"), F.lit(states.RECOGNIZER_ERROR)).alias("error"),
-    )
-    return ClipWork(checked, clips, recognized, missing_rows.unionByName(recognized_rows))
+    tasks = None
+    if recognizer.needs_audio:
+        n = ok.agg(F.sum("clip_count")).first()[0] or 0
+        tasks = max(1, math.ceil(n / recognizer.clips_per_task))
+    clips = fetch_audio(explode_clips(ok, keep=["lang_code"]), audio_store,
+                        with_content=recognizer.needs_audio, tasks=tasks)
+    error = (F.when(F.col("missing"), F.lit(states.AUDIO_MISSING))
+             .when(F.col("failed"), F.lit(states.RECOGNIZER_ERROR)))
+    results = best_transcripts(recognizer.recognize(clips)).select(
+        *CLIP_KEY, "clip_index", F.when(~F.col("missing"), F.col("stt_text")).alias("stt_text"),
+        error.alias("error"))
+    return ClipWork(checked, results)
 
 
 def assemble_results(jobs: DataFrame, clip_results: DataFrame) -> DataFrame:

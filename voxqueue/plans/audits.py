@@ -19,6 +19,7 @@ from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import rollup as r
 from voxqueue.operators import transcribe as tr
+from voxqueue.operators.joins import spread
 from voxqueue.plans import selection
 from voxqueue.plans.common import queue_of, table, tables, workspace
 from voxqueue.plans.passes import PASS_TIME
@@ -97,11 +98,12 @@ def blocked_jobs(spark: SparkSession, source: str) -> DataFrame:
         F.col("id").alias("job_master_id"), "pre_job_id",
         F.col("project_id").alias("master_project_id"), F.lit(True).alias("_master"))
     inputs = t.job_sub_results.select(F.col("job_master_id").alias("pre_job_id")).distinct() \
-        .withColumn("_input", F.lit(True))
+        .withColumn("_input", F.lit(True)).withColumn("_spread", F.lit(0).cast("bigint"))
     projects = t.projects.select(F.col("id").alias("master_project_id"), "project_type_code",
                                  F.lit(True).alias("_project"))
     joined = (pending.join(masters, "job_master_id", "left")
-              .join(inputs, "pre_job_id", "left")
+              .withColumn("_spread", spread("pre_job_id", *q.JOB_KEY))
+              .join(inputs, ["pre_job_id", "_spread"], "left")
               .join(projects, "master_project_id", "left"))
     cause = (
         F.when(F.col("_master").isNull(), F.lit("NO_MASTER"))
@@ -249,7 +251,7 @@ def clip_index_order(spark: SparkSession, source: str) -> DataFrame:
     parsed = _stored_manifests(spark, source).filter(
         ~F.col("bad_manifest") & F.col("has_clip_list"))
     idx = F.transform(manifest.clip_list("manifest"),
-                      lambda c: manifest.clip_index(c["index"]))
+                      manifest.clip_index)
     n = F.size(idx)
     back = F.when(n >= 2, F.filter(F.sequence(F.lit(1), n - 1),
                                    lambda i: F.get(idx, i) < F.get(idx, i - 1))) \
@@ -294,14 +296,11 @@ def result_shapes(spark: SparkSession, source: str) -> DataFrame:
     """Stored result values by shape."""
     res = table(spark, source, "job_sub_results")
     m = manifest.parse("value")
-    as_array = F.from_json("value", "array<string>", manifest.JSON_OPTIONS)
-    is_object = m.isNotNull() & m["_corrupt"].isNull()
-    is_array = F.col("value").rlike(r"^\s*\[") & as_array.isNotNull()
     shape = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(F.col("value") == F.lit(states.ERROR_VALUE), F.lit("error"))
-        .when(is_object, F.lit("object"))
-        .when(is_array, F.lit("array"))
+        .when(manifest.is_object(m), F.lit("object"))
+        .when(manifest.items(m).isNotNull(), F.lit("array"))
         .otherwise(F.lit("other"))
     )
     return res.select(shape.alias("shape"), "job_master_id").groupBy("shape").agg(
@@ -314,17 +313,12 @@ def stored_transcripts(spark: SparkSession, source: str) -> DataFrame:
         states.is_("process_code", states.STT) & states.is_("state", states.COMPLETE)
     ).select("job_master_id", F.col("id").alias("job_sub_id"))
     res = table(spark, source, "job_sub_results").join(jobs, q.JOB_KEY, "left_semi")
-    items = F.when(F.col("value").rlike(r"^\s*\["),
-                   F.from_json("value", "array<string>", manifest.JSON_OPTIONS))
-    exploded = res.select(*q.JOB_KEY, F.posexplode(items).alias("pos", "item"))
-    obj = F.from_json(F.col("item"), "struct<index:string,sttText:string>",
-                      manifest.JSON_OPTIONS)
-    objects = exploded.filter(F.ltrim(F.col("item")).startswith("{")).withColumn("o", obj)
-    index_ok = F.col("o.index").rlike(manifest.INTEGER_TEXT)
-    return objects.select(
-        *q.JOB_KEY, F.col("pos").cast("int").alias("pos"),
-        F.when(index_ok, F.col("o.index").try_cast("int")).alias("clip_index"),
-        F.col("o.sttText").alias("stt_text"),
+    item = F.col("item")
+    return (
+        res.select(*q.JOB_KEY, F.posexplode(manifest.items(manifest.parse("value"))).alias("pos", "item"))
+        .filter(manifest.is_object(item))
+        .select(*q.JOB_KEY, "pos", manifest.integer(item, "$.index").alias("clip_index"),
+                manifest.text(item, "$.sttText").alias("stt_text"))
     )
 
 

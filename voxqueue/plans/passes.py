@@ -31,7 +31,6 @@ from voxqueue.functions import states
 from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import record, rollup, transcribe
-from voxqueue.operators.joins import broadcast_if_small
 from voxqueue.operators.recognize import Recognizer, ReplyTableRecognizer
 from voxqueue.sources.store import TableStore, load_paths
 from voxqueue.sources.tables import Tables
@@ -74,7 +73,7 @@ class PassInterrupted(RuntimeError):
 @dataclass(frozen=True)
 class PassResult:
     version: str
-    inputs: dict[str, str]
+    inputs: dict[str, str | list[str]]
     paths: dict[str, str]
     outcomes: DataFrame
     summary: DataFrame
@@ -96,19 +95,23 @@ def changed_rows(new: DataFrame, old: DataFrame) -> int:
 
 def run_pass(
     spark: SparkSession,
-    inputs: dict[str, str],
+    inputs: dict[str, str | list[str]],
     store: TableStore,
     version: str,
     ts: datetime = PASS_TIME,
     project_type: str = states.DEFAULT_PROJECT_TYPE,
     recognizer: Callable[[Tables], Recognizer] = replies_recognizer,
     on_step: Callable[[str], None] | None = None,
+    copy_all: bool = False,
 ) -> PassResult:
     """Run one pass over the tables at ``inputs`` and publish ``version``.
 
     ``inputs`` maps each table name to its location. ``on_step`` is called
-    after each table is written (used to stop a pass on purpose).
+    after each table is written (used to stop a pass on purpose). Tables that
+    a pass only reads are published where they are, unless ``copy_all`` asks
+    for a version that does not depend on the inputs.
     """
+    store.claim(version, inputs=inputs, ts=ts, project_type=project_type, copy_all=copy_all)
     existing = store.published(version)
     old = load_paths(spark, inputs)
     if existing is not None:
@@ -143,6 +146,9 @@ def run_pass(
     segments = put("segments", rollup.mark_complete_segments(old.segments, masters, ts))
     put("sections", rollup.mark_complete_sections(old.sections, segments, ts))
     put("section_users", rollup.mark_complete_assignees(old.section_users, subs, ts))
+    if copy_all:
+        for name in schemas.READ_ONLY_TABLES:
+            put(name, old.get(name))
     summary = store.write(version, SUMMARY, record.pass_summary(outcomes))
     step(SUMMARY)
     store.publish(version, paths)
@@ -166,7 +172,7 @@ def _report(spark: SparkSession, old: Tables, new: Tables, outcomes: DataFrame,
     jobs the pass processed.
     """
     stamp = moment(ts)
-    jobs = broadcast_if_small(outcomes.select(*q.JOB_KEY).distinct())
+    jobs = outcomes.select(*q.JOB_KEY)
     rows = []
     for name, df in new.items():
         n = df.count()

@@ -7,17 +7,22 @@ them, so the recognizer answers each clip once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxqueue import schemas
 from voxqueue.functions import states
-from voxqueue.operators import record
+from voxqueue.functions.times import moment
+from voxqueue.operators import record, rollup
 from voxqueue.operators import transcribe as tr
 from voxqueue.operators.recognize import ReplyTableRecognizer
 from voxqueue.plans import passes
 from voxqueue.plans.common import queue_of, table, tables, workspace
 from voxqueue.sources.store import TableStore, source_paths
+from voxqueue.sources.tables import Tables
 
 TS = passes.PASS_TIME
 
@@ -124,10 +129,60 @@ def repeat_passes(spark: SparkSession, source: str, n: int = 3) -> DataFrame:
     return out
 
 
+def _key_text(name: str) -> Column:
+    return F.concat_ws("/", *schemas.KEYS[name]).alias("row_key")
+
+
+def _changed(rows: DataFrame, name: str, op: str | Column, *columns: str) -> DataFrame:
+    values = [F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) if c == "updated_datetime" else F.col(c)
+              for c in columns]
+    return rows.select(
+        F.lit(name).alias("table_name"), _key_text(name),
+        (F.lit(op) if isinstance(op, str) else op).alias("op"),
+        F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("new_values"))
+
+
+def changes(old: Tables, outcomes: DataFrame, new: Tables, ts: datetime) -> DataFrame:
+    """Every row that a pass inserted or updated, as values to set by key.
+
+    Jobs, masters, results and audit rows follow from the outcomes. A unit of
+    the roll-up changed if it was open before the pass and is complete after
+    it. No table is compared as a whole.
+    """
+    at = moment(ts).alias("updated_datetime")
+    known = old.job_sub_results.select(*tr.JOB_KEY, F.lit(True).alias("_known"))
+    results = outcomes.select(*tr.JOB_KEY, "value", at).join(known, tr.JOB_KEY, "left")
+    out = [
+        _changed(outcomes.select("job_master_id", F.col("job_sub_id").alias("id"), "state", at),
+                 "job_subs", "update", "state", "updated_datetime"),
+        _changed(record.master_states(outcomes).select("id", F.col("_new_state").alias("current_state"), at),
+                 "job_masters", "update", "current_state", "updated_datetime"),
+        _changed(results, "job_sub_results", F.when(F.col("_known"), "update").otherwise("insert"),
+                 "value", "updated_datetime"),
+        _changed(record.history_rows(outcomes), "job_sub_histories", "insert",
+                 "user_id", "process_code", "state", "reject_state"),
+    ]
+    for name, is_open in [("segments", rollup.open_segments), ("sections", rollup.open_sections),
+                          ("section_users", rollup.open_assignees)]:
+        complete = new.get(name).filter(states.is_("current_state", states.COMPLETE))
+        marked = complete.join(is_open(old.get(name)).select(*schemas.KEYS[name]), schemas.KEYS[name], "left_semi")
+        out.append(_changed(marked, name, "update", "current_state", "updated_datetime"))
+    return reduce(DataFrame.unionByName, out)
+
+
+def export_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Run a pass and list its inserts and updates, to bring the database
+    that the tables were exported from to the same state."""
+    store = workspace(spark, "export_changes")
+    res = passes.run_pass(spark, source_paths(source), store, "pass-0001")
+    return store.write(res.version, "_changes",
+                       changes(tables(spark, source), res.outcomes, store.load(res.version), res.ts))
+
+
 def write_tables(spark: SparkSession, source: str) -> DataFrame:
     """Run a pass, then read every table of the published version back."""
     store = workspace(spark, "write_tables")
-    res = passes.run_pass(spark, source_paths(source), store, "pass-0001")
+    res = passes.run_pass(spark, source_paths(source), store, "pass-0001", copy_all=True)
     published = store.load(res.version)
     rows = []
     for name in schemas.TABLE_NAMES:

@@ -100,8 +100,7 @@ def roll_up(spark: SparkSession, source: str) -> DataFrame:
     store.write("v1", "section_users", r.mark_complete(
         table(spark, source, "section_users"), done_asg.withColumn("process_code", F.lit(states.STT)),
         [*r.H, "user_id", "process_code"], PASS_TIME))
-    result = r.RollUp(segments, None, None, done_seg, done_sec, done_asg)
-    return result.marked(PASS_TIME)
+    return r.marked_units(done_seg, done_sec, done_asg, PASS_TIME)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

@@ -102,19 +102,6 @@ MUTABLE_TABLES = [
 ]
 READ_ONLY_TABLES = ["projects", "audio_store", "recognitions"]
 
-# Recording manifest carried in job_sub_results.value. ``index`` is read as
-# text: a JSON integer and a quoted integer both arrive as digits, anything
-# else is rejected later. ``_corrupt`` receives text that is not an object.
-AUDIO_FILE = _struct(
-    ("originFileName", S), ("storageFileName", S), ("filePath", S),
-    ("fileType", S), ("fileSize", S),
-)
-CLIP = _struct(("index", S), ("audioFile", AUDIO_FILE))
-MANIFEST = _struct(
-    ("audioFile", AUDIO_FILE), ("recordTime", S),
-    ("audioResultBySegment", T.ArrayType(CLIP)), ("_corrupt", S),
-)
-
 # Stored transcript: one {index, sttText} per clip in manifest order.
 TRANSCRIPT_ITEM = T.StructType([
     T.StructField("index", T.IntegerType(), True),

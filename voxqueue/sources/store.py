@@ -15,12 +15,21 @@ the same version name rewrites exactly those and publishes, so nothing is
 recorded twice. Unchanged read-only tables are published by reference to
 their existing location instead of being copied.
 
+A version also logs the inputs and parameters that it is made from. Asking for
+it again with others raises an error instead of returning the old tables.
+
+Every run keeps its tables. Nothing here removes a version, since a later one
+may refer to its tables: delete a store's folder once no version of it is
+needed any more.
+
 All bookkeeping is done with DataFrame reads and writes, so it works on any
 file system Spark can write to.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +86,16 @@ class TableStore:
     def is_written(self, version: str, name: str) -> bool:
         return bool(_read_log(self.spark, self._log_dir(version, name)))
 
+    def claim(self, version: str, **made_from: object) -> None:
+        """Tie a version to what it is made from; raise if it was made from something else."""
+        request = json.dumps(made_from, sort_keys=True, default=str)
+        log = self._log_dir(version, "_made_from")
+        known = _read_log(self.spark, log)
+        if not known:
+            _log_rows(self.spark, [(version, "_made_from", request)]).write.mode("overwrite").json(log)
+        elif known[0]["path"] != request:
+            raise ValueError(f"version {version} was made from {known[0]['path']}, not from {request}")
+
     def write(self, version: str, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of ``version`` unless already
         written, and return the stored copy (which cuts the lineage)."""

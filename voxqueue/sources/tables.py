@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxqueue import schemas
@@ -89,40 +89,36 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
     return read_tables(spark, {n: table_path(root, n) for n in schemas.TABLE_NAMES})
 
 
-def read_tables(spark: SparkSession, paths: dict[str, str]) -> Tables:
-    """Open the ten tables from explicit per-table locations."""
-    return Tables({
-        n: (lambda n=n: conform(spark.read.parquet(paths[n]), n))
-        for n in schemas.TABLE_NAMES
-    })
+def read_tables(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:
+    """Open the ten tables from explicit locations, one or several per table."""
+    def read(name: str) -> DataFrame:
+        parts = [paths[name]] if isinstance(paths[name], str) else paths[name]
+        return conform(spark.read.parquet(*parts), name)
 
+    return Tables({n: (lambda n=n: read(n)) for n in schemas.TABLE_NAMES})
 
-def _row_identity(df: DataFrame) -> list:
-    """Columns that identify a whole row for grouping.
 
-    Binary audio is replaced by its length and SHA-256 digest so that
-    identical rows group together without shuffling the audio bytes.
-    """
-    cols = []
+def _digest(df: DataFrame, key: list[str]) -> Column:
+    """A digest of all columns outside the key; equal rows have equal ones."""
+    parts = []
     for f in df.schema.fields:
-        if f.dataType.typeName() == "binary":
-            cols.append(F.length(f.name).alias(f"{f.name}__len"))
-            cols.append(F.sha2(F.col(f.name), 256).alias(f"{f.name}__sha"))
-        else:
-            cols.append(F.col(f.name))
-    return cols
+        if f.name not in key:
+            kind = f.dataType.typeName()
+            value = F.sha2(f.name, 256) if kind == "binary" else F.col(f.name)
+            # JSON would round times to milliseconds.
+            parts.append((value.cast("string") if kind.startswith("timestamp") else value).alias(f.name))
+    return F.md5(F.to_json(F.struct(*parts), {"ignoreNullFields": "false"}))
 
 
 def key_check(df: DataFrame, name: str) -> DataFrame:
     """One row describing repeats, null keys and key conflicts of a table.
 
-    Rows are first collapsed to distinct rows with their multiplicity (a
-    map-side partial aggregate), then distinct rows are grouped by key: a
-    key held by two or more different rows is a conflict.
+    A key held by two or more different rows is a conflict. Only the key and
+    a digest of the other columns are shuffled, once, by key.
     """
     key = schemas.KEYS[name]
-    rows = df.select(*_row_identity(df))
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(*key, _digest(df, key).alias("_digest")).repartition(*key)
+    distinct = rows.groupBy(*key, "_digest").agg(F.count(F.lit(1)).alias("_n"))
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()

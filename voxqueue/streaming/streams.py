@@ -7,8 +7,8 @@ each micro-batch once, and ``foreachBatch`` bodies write under names
 derived from the batch id, so a batch replayed after a restart rewrites
 the same output instead of adding to it.
 
-* ``stream_work_queue``: each arriving job is tested and enriched as in
-  the work queue, by stream-static joins (no streaming state).
+* ``stream_work_queue``: the work queue of the jobs of each micro-batch,
+  which reads only the results and audit rows of those jobs.
 * ``stream_dedupe_histories``: each audit row is passed on once; the keys
   seen so far live in the streaming state store, partitioned by key.
 * ``stream_daily_intake``: jobs created per day and process; late rows
@@ -33,7 +33,7 @@ from voxqueue.functions import states
 from voxqueue.operators import queue as q
 from voxqueue.plans import passes
 from voxqueue.sources.store import LOG_SCHEMA, TableStore
-from voxqueue.sources.tables import Tables, read_tables
+from voxqueue.sources.tables import Tables
 
 QUEUE_STREAM_COLUMNS = ["job_master_id", "job_sub_id", "pre_job_id", "value", "to_lang",
                         "history_cnt"]
@@ -63,16 +63,17 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 def stream_work_queue(jobs: DataFrame, tables: Tables, out: str, checkpoint: str,
                       project_type: str = states.DEFAULT_PROJECT_TYPE,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Append each arriving ready job, enriched, to the Parquet table ``out``."""
-    enriched = q.pending_jobs(jobs)
-    enriched = q.with_master(enriched, tables.job_masters)
-    enriched = q.with_project(enriched, tables.projects, project_type)
-    enriched = q.with_predecessor_result(enriched, tables.job_sub_results)
-    enriched = q.with_history_count(enriched, tables.job_sub_histories)
-    writer = (enriched.select(*QUEUE_STREAM_COLUMNS).writeStream
-              .format("parquet").option("checkpointLocation", checkpoint)
-              .outputMode("append").option("path", out))
-    return _start(writer, trigger)
+    """Add each arriving ready job, enriched, to the Parquet table ``out``.
+
+    The table has one partition per micro-batch, ``batch_id``. A replayed
+    batch replaces its partition.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        queue = q.work_queue(tables.projects, tables.job_masters, batch, tables.job_sub_results,
+                             tables.job_sub_histories, project_type)
+        queue.select(*QUEUE_STREAM_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(jobs.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add), trigger)
 
 
 def stream_dedupe_histories(rows: DataFrame, out: str, checkpoint: str,
@@ -141,11 +142,9 @@ def stream_passes(
             # Starting again from the first tables would lose all earlier passes.
             raise ValueError(f"the store lacks version {version_of(batch_id - 1)}, which the checkpoint continues")
         current = previous or dict(initial)
-        old = read_tables(spark, current)
-        arrived = old.job_subs.unionByName(batch.select(*schemas.JOB_SUBS.fieldNames()))
-        store.write(version, "_input_job_subs", arrived)
+        store.write(version, "_arrived", batch.select(*schemas.JOB_SUBS.fieldNames()))
         inputs = dict(current)
-        inputs["job_subs"] = store.table_dir(version, "_input_job_subs")
+        inputs["job_subs"] = [current["job_subs"], store.table_dir(version, "_arrived")]
         passes.run_pass(spark, inputs, store, version, ts + interval * batch_id,
                         project_type, recognizer)
 
