@@ -12,11 +12,13 @@ the square of their similarity, and not if the shared parts changed places.
    pairs. The leader is the text that shares most with others, which in a
    family of edited copies is the one nearest to all.
 3. Each pair is verified by a banded alignment of its shingles.
-4. Linked texts form a class. Texts whose bucket still holds other classes
-   are compared once more, with a leader from the largest class there, and in
-   narrower buckets of texts that share two sketches.
+4. Linked texts form a class. Buckets that still hold several classes are
+   searched whole: all texts of different classes there that may be similar
+   are verified too, so no link between classes is lost.
 
 A family of copies thus costs a few comparisons per text, however large it is.
+The whole search compares short signatures, in cells of bounded size, and
+passes on just the pairs whose estimated similarity is near the threshold.
 
 Similarity is the number of aligned shingles over those of both texts
 together, so 0.8 means the same as for sets of shingles where text was
@@ -40,6 +42,15 @@ SIMILARITY = 0.8
 SKETCHES = 12
 """A pair of texts with similarity 0.8 shares none of 12 with a chance of 5 in a million."""
 
+BINS = 256
+"""Bytes of a signature: shingles are dealt to bins by their hashes, and each bin keeps a byte of its least."""
+
+DEVIATIONS = 4
+"""A pair is passed over if its estimate is so many standard deviations too low: 3 in 100,000 at the threshold."""
+
+CELL_TEXTS = 256
+"""Texts of a bucket that are compared with as many others at once."""
+
 PAIRS_PER_TASK = 500
 """Members of one leader that are aligned in one group, so that no leader makes a long task."""
 
@@ -67,14 +78,14 @@ def shingles(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
     return arrays.mix(value[whole]), owner[whole]
 
 
-def sketches(texts: arrays.Texts, count: int = SKETCHES) -> list[list[int]]:
-    """The sketches of each text, as signed 64-bit integers."""
+def sketches(texts: arrays.Texts, count: int = SKETCHES) -> tuple[list[list[int]], np.ndarray]:
+    """The sketches of each text, as signed 64-bit integers, and the signature of each."""
     value, owner = shingles(texts)
     sizes = arrays.counts_by(owner, len(texts))
     filled = np.flatnonzero(sizes)
     starts = (np.cumsum(sizes) - sizes)[filled]
     if not len(filled):
-        return [[] for _ in range(len(texts))]
+        return [[] for _ in range(len(texts))], np.zeros((len(texts), BINS), np.uint8)
     order = np.lexsort((value, owner))  # equal shingles stay in the order of the text
     same = np.zeros(len(value), np.int64)
     same[1:] = (value[order][1:] == value[order][:-1]) & (owner[order][1:] == owner[order][:-1])
@@ -99,16 +110,36 @@ def sketches(texts: arrays.Texts, count: int = SKETCHES) -> list[list[int]]:
     out: list[list[int]] = [[] for _ in range(len(texts))]
     for at, row in zip(filled, found.view(np.int64).tolist(), strict=True):
         out[at] = row
-    return out
+    return out, _signatures(labelled, owner, len(texts))
+
+
+def _signatures(labelled: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """One row of bins for each of n texts; 0 marks an empty bin."""
+    least = np.full(n * BINS, _NONE)
+    np.minimum.at(least, owner * BINS + (labelled % np.uint64(BINS)).astype(np.int64), labelled)
+    kept = (arrays.mix(least) % np.uint64(255)).astype(np.uint8) + np.uint8(1)
+    return np.where(least == _NONE, np.uint8(0), kept).reshape(n, BINS)
+
+
+def _may_be_similar(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Whether the signatures in the rows of ``a`` and ``b`` allow for a similarity of ``least``."""
+    used = np.count_nonzero(a | b, axis=1)
+    equal = np.count_nonzero((a == b) & (a > 0), axis=1)
+    # The fuller the bins, the more shingles both texts have, and the fewer of them the signatures saw.
+    free = np.maximum(1 - used / BINS, 1e-9)
+    unseen = 1 + used / np.minimum(BINS * np.log(free), -1e-9)
+    spread = np.sqrt(least * (1 - least) * used * np.clip(unseen, 0, 1))
+    return equal >= least * used - DEVIATIONS * spread - 1  # In short texts two shingles in one bin count for a lot.
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, texts in arrays.slices(batch.column(1)):
+            found, signatures = sketches(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, end - first), batch.column(2).slice(first, end - first),
-                 pa.array(sketches(texts), pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "sketches"])
+                 pa.array(found, pa.list_(pa.int64())), pa.array([x.tobytes() for x in signatures], pa.binary())],
+                names=["doc_id", "digest", "sketches", "signature"])
 
 
 def aligned(a: list[int], b: list[int], band: int) -> int:
@@ -179,14 +210,87 @@ def _verify(least: float):
     return run
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """Pair each text of a bucket with the leader, the one of most ``weight``, unless their classes are one."""
-    leaders = members.groupBy("sketch").agg(F.max(F.struct("weight", F.xxhash64("sketch", "id"), "id", "root")).alias("top"))
-    leaders = leaders.select("sketch", F.col("top.id").alias("leader"), F.col("top.root").alias("other"))
-    return (members.join(leaders, "sketch").where("root <> other")
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Pair each text of a bucket with its leader, the one of most ``weight``."""
+    leaders = members.groupBy("sketch").agg(F.max(F.struct("weight", F.xxhash64("sketch", "id"), "id")).alias("top"))
+    return (members.join(leaders.select("sketch", F.col("top.id").alias("leader")), "sketch").where("id <> leader")
             .groupBy(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).agg(F.min("leader").alias("leader")))
 
 
+def _cell_pairs(bucket: int, left: list[np.ndarray], right: list[np.ndarray] | None, least: float) -> np.ndarray:
+    """Pairs of ids, of different classes, that may be similar.
+
+    Compares ``left`` with ``right``, or with itself. A pair that meets in
+    several buckets is found only in that of its first common sketch.
+    """
+    ids, roots, own, signatures = left
+    other_ids, other_roots, others, other_signatures = right or left
+    apart = roots[:, None] != other_roots
+    if right is None:
+        apart = np.triu(apart, 1)
+    a, b = np.nonzero(apart)
+    equal = own[a] == others[b]
+    first = own[a, equal.argmax(axis=1)] == bucket
+    a, b = a[first], b[first]
+    likely = _may_be_similar(signatures[a], other_signatures[b], least)
+    return np.stack([ids[a[likely]], other_ids[b[likely]]], axis=1)
+
+
+def _search(least: float):
+    """Rows (sketch, x, y, block, id, root, sketches, signature), sorted by cell, to pairs (a, b)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[np.ndarray] | None = None
+
+        def pairs(rows: list[np.ndarray], whole: bool) -> tuple[np.ndarray, list[np.ndarray]]:
+            """The pairs of all complete cells, and the rows of the last one unless the input has ended."""
+            cell = np.stack(rows[:3], axis=1)
+            cuts = np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1
+            cuts = np.concatenate([[0], cuts, [len(cell)] if whole else []]).astype(np.int64)
+            found = [np.zeros((0, 2), np.int64)]
+            for first, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                bucket, x, y = cell[first].tolist()
+                texts = [column[first:end] for column in rows[4:]]
+                if x == y:
+                    found.append(_cell_pairs(bucket, texts, None, least))
+                else:
+                    early = rows[3][first:end] == x
+                    found.append(_cell_pairs(bucket, [c[early] for c in texts], [c[~early] for c in texts], least))
+            return np.concatenate(found), [column[cuts[-1]:] for column in rows]
+
+        def batch_of(found: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.min(axis=1)), pa.array(found.max(axis=1))], names=["a", "b"])
+
+        for batch in batches:
+            if batch.num_rows:
+                rows = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(6)]
+                rows.append(batch.column(6).flatten().to_numpy().reshape(batch.num_rows, SKETCHES))
+                rows.append(np.frombuffer(b"".join(batch.column(7).to_pylist()), np.uint8).reshape(batch.num_rows, BINS))
+                if kept is not None:
+                    rows = [np.concatenate(both) for both in zip(kept, rows, strict=True)]
+                found, kept = pairs(rows, False)
+                yield batch_of(found)
+        if kept is not None:
+            yield batch_of(pairs(kept, True)[0])
+    return run
+
+
+def _class_pairs(members: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of different classes that share a sketch and may be similar: (a, b, leader).
+
+    ``members`` has (id, sketch, root). A bucket is cut into blocks, and every
+    two blocks meet in one cell, so that no task holds a whole bucket.
+    """
+    mixed = (members.groupBy("sketch").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+             .where("low <> high").select("sketch", F.ceil(F.col("n") / CELL_TEXTS).alias("blocks")))
+    placed = (members.join(mixed, "sketch").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (placed.join(sketched, "id")
+            .select("sketch", F.least("block", "with").alias("x"), F.greatest("block", "with").alias("y"), "block",
+                    "id", "root", "sketches", "signature")
+            .repartition("sketch", "x", "y").sortWithinPartitions("sketch", "x", "y")
+            .mapInArrow(_search(least), "a long, b long").withColumn("leader", F.col("a")))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs that hold under alignment: (a, b, similarity)."""
     pairs = pairs.select(
@@ -217,8 +321,8 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     documents = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = documents.select("doc_id", "text", F.unhex(F.md5(F.encode("text", "utf-8"))).alias("digest")).mapInArrow(
-        _sketch_batches, "doc_id long, digest binary, sketches array<long>").checkpoint()
-    texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
+        _sketch_batches, "doc_id long, digest binary, sketches array<long>, signature binary").checkpoint()
+    texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"), F.first("signature").alias("signature"))
     entries = texts.select("id", F.explode("sketches").alias("sketch"))
     shared = entries.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "sketch").checkpoint()
@@ -227,17 +331,13 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     compared = centre.select("id").join(documents.withColumnRenamed("doc_id", "id"), "id").select("id", "text").checkpoint()
 
     # First the text of each bucket that shares most with others leads it.
-    pairs = _pairs(members.join(centre, "id").select("id", "sketch", "weight", F.col("id").alias("root")))
-    links = _links(pairs, compared, least).checkpoint()
+    links = _links(_leader_pairs(members.join(centre, "id")), compared, least).checkpoint()
 
-    # Then texts left outside look for others in their buckets, and in narrower ones where two sketches agree.
+    # Then all texts that still share a bucket with other classes look for links to those.
     classes = connected(links.select("a", "b"))
-    sizes = classes.groupBy("root").agg(F.count("*").alias("weight"))
-    rooted = centre.select("id").join(classes.join(sizes, "root"), "id", "left").select(
-        "id", F.coalesce("root", "id").alias("root"), F.coalesce("weight", F.lit(1)).alias("weight"))
-    following = F.transform("sketches", lambda x, k: F.xxhash64(x, F.col("sketches")[(k + 1) % SKETCHES]))
-    narrow = texts.select("id", F.explode(F.concat("sketches", following)).alias("sketch")).join(rooted, "id")
-    links = links.unionByName(_links(_pairs(narrow), compared, least)).checkpoint()
+    rooted = members.join(classes, "id", "left").select("id", "sketch", F.coalesce("root", "id").alias("root"))
+    pairs = _class_pairs(rooted, texts.select("id", "sketches", "signature"), least).checkpoint()
+    links = links.unionByName(_links(pairs, compared, least)).checkpoint()
     classes = connected(links.select("a", "b"))
 
     first = texts.select("digest", F.col("id").alias("copy_of"))
