@@ -48,8 +48,11 @@ BINS = 256
 DEVIATIONS = 4
 """A pair is passed over if its estimate is so many standard deviations too low: 3 in 100,000 at the threshold."""
 
-CELL_TEXTS = 256
-"""Texts of a bucket that are compared with as many others at once."""
+CELL_TEXTS = 2048
+"""Texts of a bucket that one cell compares with as many others."""
+
+STRIP_TEXTS = 32
+"""Texts that are compared with the others of their cell at once."""
 
 PAIRS_PER_TASK = 500
 """Members of one leader that are aligned in one group, so that no leader makes a long task."""
@@ -225,15 +228,18 @@ def _cell_pairs(bucket: int, left: list[np.ndarray], right: list[np.ndarray] | N
     """
     ids, roots, own, signatures = left
     other_ids, other_roots, others, other_signatures = right or left
-    apart = roots[:, None] != other_roots
-    if right is None:
-        apart = np.triu(apart, 1)
-    a, b = np.nonzero(apart)
-    equal = own[a] == others[b]
-    first = own[a, equal.argmax(axis=1)] == bucket
-    a, b = a[first], b[first]
-    likely = _may_be_similar(signatures[a], other_signatures[b], least)
-    return np.stack([ids[a[likely]], other_ids[b[likely]]], axis=1)
+    found = []
+    for first in range(0, len(ids), STRIP_TEXTS):
+        apart = roots[first:first + STRIP_TEXTS, None] != other_roots
+        if right is None:
+            apart = np.triu(apart, first + 1)
+        a, b = np.nonzero(apart)
+        a += first
+        here = own[a, (own[a] == others[b]).argmax(axis=1)] == bucket
+        a, b = a[here], b[here]
+        likely = _may_be_similar(signatures[a], other_signatures[b], least)
+        found.append(np.stack([ids[a[likely]], other_ids[b[likely]]], axis=1))
+    return np.concatenate(found) if found else np.zeros((0, 2), np.int64)
 
 
 def _search(least: float):
