@@ -15,6 +15,10 @@ What an element says about itself counts as importance too. Menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments, as named by
 element, role, class or id, have none. An ``article`` or ``main`` has all, so
 that articles which a site repeats are kept.
+
+Names can mislead, so they never decide about a whole page. ``body`` is not
+judged. An article inside such an element is kept if the page has none
+outside. A form that holds most of a page's text is the frame of the page.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ import html as html_entities
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -41,7 +46,7 @@ MAX_BROADCAST_BRANCHES = 100_000
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME = re.compile(r"[a-z]+")
+_BETWEEN_WORDS = re.compile(r"[-_0-9]+")
 
 # Elements whose content is not text of the page.
 _RAW = frozenset("script style noscript template textarea title iframe object svg math".split())
@@ -50,12 +55,18 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements within a line of text.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr img".split())
-_NOISE_ELEMENTS = frozenset("nav aside footer form menu dialog".split())
+_NOISE_ELEMENTS = frozenset("nav aside footer menu dialog".split())
 _NOISE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+_HEADER_NAMES = frozenset(("header",))
+# Words that leave a name's meaning as it is: a "site-footer" is a footer, but "has-sidebar" is no sidebar.
+_PART_NAMES = frozenset(
+    "area bar block body bottom box buttons container form icons inner item items links list main outer page panel posts primary "
+    "secondary section site slot top wrap wrapper".split())
 _MAIN_ELEMENTS = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An open paragraph or item ends where one of these begins.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre "
@@ -73,22 +84,39 @@ class Block(NamedTuple):
     text: str
 
 
+@lru_cache(100_000)
+def _names_any(value: str, names: frozenset[str]) -> bool:
+    """Whether a class, id or role as a whole means one of ``names``."""
+    for name in value.split():
+        words = {x for x in _BETWEEN_WORDS.split(name) if x}
+        if words & names and words <= names | _PART_NAMES:
+            return True
+    return False
+
+
 def blocks(page: str) -> list[Block]:
     """The texts of a page in order, with white space inside each as one space."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, int]] = [("", "", OPEN)]
+    # Each text with the number of noise elements around its article, and its form.
+    found: list[tuple[Block, int, int]] = []
+    stack: list[tuple[str, str, int, int, int]] = [("", "", OPEN, 0, 0)]
     pending: list[str] = []
+    n_chars = 0
+    forms = [[0, 0]]  # characters of text before each form and up to its end
 
     def flush() -> None:
         if pending:
             text = " ".join("".join(pending).split())
             pending.clear()
             if text:
-                found.append(Block(stack[-1][1], stack[-1][2], text))
+                _, branch, kind, depth, form = stack[-1]
+                found.append((Block(branch, kind, text), depth, form))
 
     def close(at: int) -> None:
         if any(x[0] not in _INLINE for x in stack[at:]):
             flush()
+        for x in stack[at:]:
+            if x[0] == "form":
+                forms[x[4]][1] = n_chars
         del stack[at:]
 
     position, size = 0, len(page)
@@ -98,8 +126,12 @@ def blocks(page: str) -> list[Block]:
             match_start, match_end = size, size
         else:
             match_start, match_end = match.span()
-        if match_start > position and stack[-1][2] != NOISE:
-            pending.append(html_entities.unescape(page[position:match_start]))
+        if match_start > position:
+            text = page[position:match_start]
+            if stack[-1][0] not in _NO_TEXT:
+                n_chars += len(text.strip())
+            if stack[-1][2] != NOISE:
+                pending.append(html_entities.unescape(text))
         position = match_end
         if match is None or not match[2]:
             continue
@@ -128,22 +160,33 @@ def blocks(page: str) -> list[Block]:
             flush()
         if name in _VOID:
             continue
-        _, branch, kind = stack[-1]
+        _, branch, kind, depth, form = stack[-1]
         attributes = [(x[0].lower(), (x[1] or x[2] or x[3]).lower()) for x in _ATTRIBUTE.findall(match[3])] if match[3] else []
-        names = {word for _, value in attributes for word in _NAME.findall(value)}
-        if kind != NOISE:
-            if name in _NO_TEXT or name in _NOISE_ELEMENTS or names & _NOISE_NAMES or kind == OPEN and (
-                    name == "header" or "header" in names):
-                kind = NOISE
-            elif name in _MAIN_ELEMENTS or ("role", "main") in attributes:
-                kind = MAIN
+        # Headings, articles and their sections have ids made from their titles.
+        titled = name in _HEADINGS or name in _MAIN_ELEMENTS or name == "section" and kind == MAIN
+        names = " ".join(value for what, value in attributes if what != "id" or not titled)
+        if name == "body":
+            kind, depth, form = OPEN, 0, 0
+        elif name in _NO_TEXT or name in _NOISE_ELEMENTS or names and _names_any(names, _NOISE_NAMES) or kind == OPEN and (
+                name == "header" or names and _names_any(names, _HEADER_NAMES)):
+            depth += kind != NOISE
+            kind = NOISE
+        elif name in _MAIN_ELEMENTS or ("role", "main") in attributes:
+            kind, form = MAIN, 0
+        elif name == "form":
+            form = len(forms)
+            forms.append([n_chars, -1])
         if name not in _INLINE:
             branch = f"{branch}/{name}" + "".join(sorted(f".{value}" for what, value in attributes if what == "class"))
         elif kind != stack[-1][2]:
             flush()
-        stack.append((name, branch, kind))
+        stack.append((name, branch, kind, depth, form))
     flush()
-    return [x for x in found if x.kind != NOISE]
+    close(1)
+    frames = {k for k, (begin, end) in enumerate(forms) if k == 0 or 2 * (end - begin) > n_chars}
+    found = [x for x in found if x[0].kind != NOISE and x[2] in frames]
+    least = min((depth for block, depth, _ in found if block.kind == MAIN), default=0)
+    return [block for block, depth, _ in found if depth <= least]
 
 
 def _tree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
