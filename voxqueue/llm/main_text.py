@@ -9,7 +9,8 @@ site's template brings is the same on all of them, so
     importance = 0.9 * entropy of texts + 0.1 * entropy of elements below,
 
 each from 0 (the same everywhere) to 1 (different on every page). Branches
-under 0.2 are removed from every page of the host.
+under 0.2 are removed from every page of the host. Pages with the same texts
+count once, since copies of a page say nothing about the template.
 
 What an element says about itself counts as importance too. Menus, headers,
 footers, sidebars, notices, adverts, forms and reader comments, as named by
@@ -25,11 +26,11 @@ from __future__ import annotations
 
 import html as html_entities
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 LEAST_IMPORTANCE = 0.2
 TEXT_SHARE = 0.9
 LEAST_PAGES = 5
-"""A branch on fewer pages of a host says too little about its template."""
+"""A branch on fewer different pages of a host says too little about its template."""
 
 MAX_BROADCAST_BRANCHES = 100_000
 """Removed branches that are sent to every task; beyond them pages are joined by host."""
@@ -189,26 +190,33 @@ def blocks(page: str) -> list[Block]:
     return [block for block, depth, _ in found if depth <= least]
 
 
+def _digest(values: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(values, object)).astype("int64") if values else np.zeros(0, np.int64)
+
+
 def _tree_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count for each branch of each host the pages, their texts there and the elements below."""
+    """For each different page: its branches, with their texts there and the elements below."""
     for batch in batches:
-        counts: Counter = Counter()
+        pages: dict[tuple[str, str], tuple[dict[str, list[str]], dict[str, list[str]]]] = {}
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            texts: dict[str, list[str]] = {}
-            below: dict[str, list[str]] = {}
-            for block in blocks(page):
+            found = blocks(page)
+            content = "\n".join(f"{x.branch} {x.text}" for x in found)
+            if (host, content) in pages:
+                continue
+            texts, below = pages[host, content] = {}, {}
+            for block in found:
                 if block.kind == OPEN:
                     texts.setdefault(block.branch, []).append(block.text)
                     above, _, name = block.branch.rpartition("/")
                     below.setdefault(above, []).append(name)
-            for branch, own in texts.items():
-                counts[host, branch, 0, "\n".join(own)] += 1
-                counts[host, branch, 1, " ".join(below.get(branch, ()))] += 1
-        rows = pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["host", "branch", "what", "feature", "n"])
-        digest = pd.util.hash_array(rows["feature"].to_numpy(object)).astype("int64") if len(rows) else []
+        branches = [x for texts, _ in pages.values() for x in texts]
+        own = _digest(["\n".join(x) for texts, _ in pages.values() for x in texts.values()])
+        under = _digest([" ".join(below.get(x, ())) for texts, below in pages.values() for x in texts])
+        bounds = np.cumsum([0, *(len(texts) for texts, _ in pages.values())]).astype(np.int32)
+        tree = pa.StructArray.from_arrays([pa.array(branches, pa.string()), pa.array(own), pa.array(under)], ["branch", "texts", "below"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(rows["host"], pa.string()), pa.array(rows["branch"], pa.string()), pa.array(rows["what"], pa.int32()),
-             pa.array(digest, pa.int64()), pa.array(rows["n"], pa.int64())], names=["host", "branch", "what", "feature", "n"])
+            [pa.array([host for host, _ in pages], pa.string()), pa.array(_digest([content for _, content in pages])),
+             pa.ListArray.from_arrays(pa.array(bounds), tree)], names=["host", "content", "tree"])
 
 
 def host_of(url: Column) -> Column:
@@ -217,10 +225,12 @@ def host_of(url: Column) -> Column:
 
 
 def branch_importance(pages: DataFrame) -> DataFrame:
-    """(host, branch, pages, importance) of the merged tree of ``pages`` (host, html)."""
-    features = pages.select("host", "html").mapInArrow(
-        _tree_batches, "host string, branch string, what int, feature long, n long")
-    features = features.groupBy("host", "branch", "what", "feature").agg(F.sum("n").alias("n"))
+    """(host, branch, pages, importance) of the merged tree of ``pages`` (host, html); ``pages`` counts different ones."""
+    trees = pages.select("host", "html").mapInArrow(
+        _tree_batches, "host string, content long, tree array<struct<branch:string,texts:long,below:long>>")
+    features = trees.where(F.size("tree") > 0).dropDuplicates(["host", "content"]).select("host", F.inline("tree")).select(
+        "host", "branch", F.posexplode(F.array("texts", "below")).alias("what", "feature"))
+    features = features.groupBy("host", "branch", "what", "feature").agg(F.count("*").alias("n"))
     # The entropy of counts n with sum m is log(m) - sum(n log n) / m, and at most log(m).
     entropy = features.groupBy("host", "branch", "what").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("same")).withColumn(
