@@ -2,8 +2,8 @@
 
 Passwords and keys that are named as such, cloud access keys and long
 hexadecimal strings are found by pattern. Any other run of 20 or more letters
-and digits is a candidate. Its encoding (hexadecimal, base 32 or base 64) is
-inferred from its characters, and a battery of tests asks whether it could be
+and digits is a candidate. Its encoding (hexadecimal, letters, base 32 or
+base 36 in either case, or base 64) is inferred from its characters, and a battery of tests asks whether it could be
 random in that encoding:
 
 * chi-squared: all symbols of the alphabet are equally likely;
@@ -12,8 +12,10 @@ random in that encoding:
 
 What passes is kept only if no written word or identifier would look like
 that. Those change between small letters, capitals and digits at one place
-in ten at most, which bounds the chance of the changes seen; the longer a
-string, the smaller that chance can be. The Benjamini-Hochberg procedure
+in ten at most, which bounds the chance of the changes seen. And their letters
+follow each other as in words, which bounds the chance of the pairs seen by
+how much likelier random letters give them. Both bounds multiply; the longer a
+string, the smaller they can be. The Benjamini-Hochberg procedure
 holds false discoveries to one in twenty, counting every string of that
 length for which a text has room.
 
@@ -22,6 +24,8 @@ All of it is Spark's own functions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +39,30 @@ WORD_CHANGES = 0.1
 REJECTED_Z = 3.1
 """A test rejects randomness beyond so many standard deviations, one random string in a thousand."""
 
-_HEX, _BASE32, _BASE64 = "0123456789abcdef", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", (
-    "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz")
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_HEX, _BASE32, _BASE36 = "0123456789abcdef", "234567" + _LETTERS, "0123456789" + _LETTERS
+_BASE64 = "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz"
+
+# For each letter and the next, from aa to zz: how much rarer the pair is in words than among random letters, as the
+# logarithm of the ratio in fifths, rounded down; n stands for 0. Words are those of a vocabulary of many languages, the frequent ones counting more.
+_RARITY = (
+    "qplmnsoslwqimhqoxhkhoqtvpvhstsfwuuiuwhtpiuyimpjuwxrxiwpthwuhkymmuqfuxlpimwxxrwjvsodvqtfwwprpjuxllqlrvxpw"
+    "ktmjlrqtoxvlnhpqvghlsqsqswiwttgjtufywluqguyjqlkwwxsxjwtsewoijywmslkuyimolwwxqxgvtsewutgywqsoguxmpknwvxpx"
+    "mrjnjqnuqxtlnejqwmjjsoxvutgwtsewuumytrupeuyqqqfvxxvxjvtscussfyvnulmtyoiopwvxpxhvsnfstuhythspjtyqnmntwxjx"
+    "gnttevuuhywrmpijyqnqmwwxrxkvljhrgtkwrqtnmuxqjgqrwxrworonnsptoxrkkfmnyhlljpnvsxiwtsgwtmkywitqhlygnlnwwxsx"
+    "pwttowuuoywruqquxqqqawxxvxhupneupthyrpomisxnkkosvxoxlvmsgutliysprpkmwqjflwtxrxjvqtfvujfywospkuyjlmmwuxnw"
+    "momnksnumxujlhqoyghjtvxwtwiwttawuufywruqkuyqqqswxxtxfvsrfvuigyvptkhuymlpswuxtxjvjthvuphywrtqpexqqgowvtqx"
+    "kpnpgvsujxvlmlhlynglqvrxvvgvsscwtrhywptpjuxpqomvtxll")
 
 
 def _tests(found: Column) -> Column:
     """(is random, chance that a word looks like this) of a string."""
-    encoding = F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(_HEX)).when(
-        found.rlike("^[A-Z2-7]+$"), F.lit(_BASE32)).otherwise(F.lit(_BASE64))
-    plain = F.when(encoding == _HEX, F.lower(found)).otherwise(found)
+    def one_case(symbols: str) -> Column:
+        return found.rlike(f"^([{symbols}a-z]+|[{symbols}A-Z]+)$")
+
+    encoding = F.when(found.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit(_HEX)).when(one_case(""), F.lit(_LETTERS)).when(
+        one_case("2-7"), F.lit(_BASE32)).when(one_case("0-9"), F.lit(_BASE36)).otherwise(F.lit(_BASE64))
+    plain = F.when(encoding == _BASE64, found).otherwise(F.lower(found))
     n = F.length(found).cast("double")
     # Base 64 uses 64 of the 66 characters that occur in its two forms.
     symbols = F.least(F.length(encoding), F.lit(64)).cast("double")
@@ -69,7 +88,14 @@ def _battery(x: Column) -> Column:
     groups = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
     q = F.least(groups / last, F.lit(0.999999))
     bound = F.exp(-last * (q * F.log(q / WORD_CHANGES) + (1 - q) * F.log((1 - q) / (1 - WORD_CHANGES))))
-    return F.struct(random.alias("random"), F.when(q > WORD_CHANGES, bound).otherwise(1.0).alias("chance"))
+    changes = F.when(q > WORD_CHANGES, bound).otherwise(1.0)
+    # The chance of a likelihood ratio is at most its inverse. Random hexadecimal digits have 6 letters instead of 26.
+    more = F.when(x["e"] == _HEX, math.log(26 / 6)).otherwise(0.0)
+    places = F.transform(F.split(F.lower(x["s"]), ""), lambda c: F.position(c, F.lit(_LETTERS)))
+    rarity = F.zip_with(F.slice(places, F.lit(1), last), F.slice(places, F.lit(2), last), lambda a, b: F.when(
+        (a > 0) & (b > 0), (F.ascii(F.substring(F.lit(_RARITY), 26 * (a - 1) + b, 1)) - ord("n")) / 5 + more).otherwise(0.0))
+    letters = F.exp(-F.aggregate(rarity, F.lit(0.0), lambda s, r: s + r))
+    return F.struct(random.alias("random"), F.least(changes * letters, F.lit(1.0)).alias("chance"))
 
 
 def secret_spans(text: Column) -> tuple[Column, Column]:
@@ -78,8 +104,7 @@ def secret_spans(text: Column) -> tuple[Column, Column]:
     named = F.filter(named, lambda x: F.length(F.regexp_extract(x["found"], NAMED, 1)) >= 6)
     access = spans.matches(text, "access", "AKIA[A-Z0-9]{16,}", F.contains(text, F.lit("AKIA")))
     hexadecimal = spans.matches(text, "hex", "[0-9a-f]{24,}")
-    # Strings of small letters alone are words.
-    candidates = spans.matches(text, "random", f"(?<![A-Za-z0-9+/_-])(?![a-z]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}")
+    candidates = spans.matches(text, "random", f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}")
     return F.concat(named, access, hexadecimal), candidates
 
 
