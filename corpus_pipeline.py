@@ -25,10 +25,23 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _measured(kept.select(docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add a number of its own to each row, since ids can be null or repeat.
+
+    ``docs`` is read from files that stay as they are, so each use gives the same numbers.
+    """
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies, the one with the lowest doc_id."""
-    copies = near_copies.near_copies(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    numbered = _numbered(docs)
+    classes = near_copies.near_copies(numbered.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    members = classes.join(numbered.select("row", "doc_id"), "row").checkpoint()
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "row"))
+    kept = members.groupBy("class_id").agg(lowest.alias("lowest")).select("lowest.row")
+    copies = members.select("row").join(kept, "row", "left_anti")
+    return numbered.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +51,16 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents so that sources meet their targets; repeated ones become repeated rows."""
-    mixed = source_mix.mix_sources(source_mix.sized_documents(docs)).where("times > 0")
-    times = mixed.select("doc_id", F.sequence(F.lit(1), F.col("times")).alias("uses"))
-    return docs.join(times, "doc_id").withColumn("uses", F.explode("uses")).select(docs.columns)
+    numbered = _numbered(docs)
+    sized = source_mix.sized_documents(numbered.withColumn("doc_id", F.struct("doc_id", "row"))).select(
+        "doc_id.*", "sources", "size").checkpoint()
+    # Only rows without an id of their own are told apart by number: unique ids give the same mix however rows are stored.
+    first = sized.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("first"))
+    again = F.when(F.col("first").isNull(), F.col("row")).alias("again")
+    sized = sized.join(first, "row", "left").select(F.struct("doc_id", again).alias("doc_id"), "row", "sources", "size")
+    mixed = source_mix.mix_sources(sized).where("times > 0").select("doc_id", "times")
+    times = mixed.join(sized.select("doc_id", "row"), "doc_id").select("row", F.sequence(F.lit(1), F.col("times")).alias("uses"))
+    return numbered.join(times, "row").withColumn("uses", F.explode("uses")).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
