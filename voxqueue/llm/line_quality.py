@@ -6,7 +6,8 @@ Each line with a word is judged on its own:
 * symbols: more than a tenth of its characters are ``#*$%&|<>``;
 * shouting: every fourth word or more ends in two exclamation marks;
 * unpunctuated: over 60 words without a full stop, comma or other mark;
-* boilerplate: it holds a licence, copyright or cookie phrase;
+* boilerplate: it is short and holds a licence, copyright or cookie phrase,
+  or such phrases are a fifth of it; a longer text may mention one;
 * repeated: it equals an earlier line of the document.
 
 Lines that fail are removed. A document is rejected if its failed lines held
@@ -16,6 +17,7 @@ half of its words lie in word triples that it repeats.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,8 @@ MAX_LOST = 0.5
 MAX_SEPARATORS = 0.25
 MAX_SYMBOLS = 0.1
 MAX_UNPUNCTUATED_WORDS = 60
+MAX_SHORT_WORDS = 25
+MAX_BOILERPLATE = 0.2
 
 # Phrases of licence, copyright and consent lines, in lower case.
 BOILERPLATE = (
@@ -52,6 +56,25 @@ def _table(characters: bytes) -> np.ndarray:
 
 _SYMBOLS, _MARKS, _SEPARATORS = _table(b"#*$%&|<>"), _table(b".,;:!?"), _table(b"|>/-")
 
+# Characters other than ASCII's that end a sentence or a part of one in any script, by Unicode's Terminal_Punctuation, and the ellipsis.
+_OTHER_MARKS = re.compile(
+    "["
+    "\u037e\u0387\u0589\u05c3\u060c\u061b\u061d-\u061f\u06d4\u0700-\u070a\u070c\u07f8\u07f9\u0830-\u0835\u0837-\u083e\u085e"
+    "\u0964\u0965\u0e5a\u0e5b\u0f08\u0f0d-\u0f12\u104a\u104b\u1361-\u1368\u166e\u16eb-\u16ed\u1735\u1736\u17d4-\u17d6\u17da"
+    "\u1802-\u1805\u1808\u1809\u1944\u1945\u1aa8-\u1aab\u1b4e\u1b4f\u1b5a\u1b5b\u1b5d-\u1b5f\u1b7d-\u1b7f\u1c3b-\u1c3f"
+    "\u1c7e\u1c7f\u2024\u2026\u203c\u203d\u2047-\u2049\u2cf9-\u2cfb\u2e2e\u2e3c\u2e41\u2e4c\u2e4e\u2e4f\u2e53\u2e54"
+    "\u2e60\u2e61\u3001\u3002\ua4fe\ua4ff\ua60d-\ua60f\ua6f3-\ua6f7\ua876\ua877\ua8ce\ua8cf\ua92f\ua9c7-\ua9c9\uaa5d-\uaa5f"
+    "\uaadf\uaaf0\uaaf1\uabeb\ufe12\ufe15\ufe16\ufe50-\ufe52\ufe54-\ufe57\uff01\uff0c\uff0e\uff1a\uff1b\uff1f\uff61\uff64"
+    "\U0001039f\U000103d0\U00010857\U0001091f\U00010a56\U00010a57\U00010af0-\U00010af5\U00010b3a-\U00010b3f"
+    "\U00010b99-\U00010b9c\U00010f55-\U00010f59\U00010f86-\U00010f89\U00011047-\U0001104d\U000110be-\U000110c1"
+    "\U00011141-\U00011143\U000111c5\U000111c6\U000111cd\U000111de\U000111df\U00011238-\U0001123c\U000112a9"
+    "\U000113d4\U000113d5\U0001144b-\U0001144d\U0001145a\U0001145b\U000115c2-\U000115c5\U000115c9-\U000115d7"
+    "\U00011641\U00011642\U0001173c-\U0001173e\U00011944\U00011946\U00011a42\U00011a43\U00011a9b\U00011a9c"
+    "\U00011aa1\U00011aa2\U00011c41-\U00011c43\U00011c71\U00011ef7\U00011ef8\U00011f43\U00011f44\U00012470-\U00012474"
+    "\U00016a6e\U00016a6f\U00016af5\U00016b37-\U00016b39\U00016b44\U00016d6e\U00016d6f\U00016e97\U00016e98\U0001bc9f"
+    "\U0001da87-\U0001da8a"
+    "]")
+
 
 def _sums(marked: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(marked) + 1, np.int64)
@@ -121,13 +144,16 @@ def judge(texts: arrays.Texts) -> tuple[dict[str, np.ndarray], pa.Array]:
     shouted = of_words((ends - begins > 2) & (last == 33) & (data[np.maximum(ends - 2, 0)] == 33) if len(ends) else np.zeros(0, bool))
     failed = repeated | (separators > MAX_SEPARATORS * size) | (shouted > MAX_SEPARATORS * size)
     failed |= of_line(symbols) > MAX_SYMBOLS * of_line(points)
-    failed |= (size > MAX_UNPUNCTUATED_WORDS) & (of_line(_sums(_MARKS[data])) == 0)
+    for k in np.flatnonzero((size > MAX_UNPUNCTUATED_WORDS) & (of_line(_sums(_MARKS[data])) == 0)):
+        failed[k] |= _OTHER_MARKS.search(data[line_begins[k]:line_ends[k]].tobytes().decode()) is None
     lower = data.tobytes().lower()
+    in_phrases = np.zeros(len(line_begins), np.int64)
     for phrase in BOILERPLATE:
         at = lower.find(phrase)
         while at >= 0:
-            failed[np.searchsorted(line_begins, at, side="right") - 1] = True
+            in_phrases[np.searchsorted(line_begins, at, side="right") - 1] += len(phrase)
             at = lower.find(phrase, at + 1)
+    failed |= (in_phrases > 0) & ((size <= MAX_SHORT_WORDS) | (in_phrases > MAX_BOILERPLATE * of_line(points)))
     failed &= full
     out["n_failed_lines"] = arrays.counts_by(line_owner, n, failed)
     out["n_lost_words"] = arrays.counts_by(line_owner, n, size * failed)
