@@ -30,7 +30,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return quality_classifier.train(labelled)
+    return quality_classifier.train(labelled, labelled)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -62,7 +62,8 @@ def test_odd_rows_have_scores(spark, model):
 
 
 def test_without_labels_there_is_no_model(spark, labelled):
-    assert quality_classifier.train(labelled.limit(0)) is None
+    assert quality_classifier.train(labelled, labelled.limit(0)) is None
+    assert quality_classifier.train(labelled.limit(0), labelled) is None
     assert {x.score for x in quality_classifier.score(labelled, None).collect()} == {0.5}
     assert quality_classifier.score(labelled.limit(0), None).collect() == []
 

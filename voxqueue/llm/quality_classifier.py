@@ -126,20 +126,23 @@ def _score_batches(batches: Iterator[pa.RecordBatch], model: Model | None) -> It
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(scores)], names=["doc_id", "score"])
 
 
-def train(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model | None:
-    """Learn from about ``per_label`` documents (doc_id, text, label) of each label, 0 or 1.
+def train(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model | None:
+    """Learn from about ``per_label`` documents (doc_id, text) of each label (doc_id, label), 0 or 1.
 
-    Which ones is decided by a hash of doc_id. Rows without a text, an id or a
-    label teach nothing; without any row there is no model.
+    Which ones is decided by a hash of doc_id, before any text is read. Rows
+    without a text, an id or a label teach nothing; without any row there is no
+    model.
     """
-    labelled = labelled.where("text IS NOT NULL AND doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "text", "label")
-    sizes = {x["label"]: x["count"] for x in labelled.groupBy("label").count().collect()}
+    labels = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
+    sizes = {x["label"]: x["count"] for x in labels.groupBy("label").count().collect()}
     if not sizes:
         return None
     share = F.when(F.col("label") == 1, per_label / sizes.get(1, 1)).otherwise(per_label / sizes.get(0, 1))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < share
-    bags = labelled.where(drawn).select("text", F.col("label").cast("int"), F.xxhash64("doc_id").alias("place")).mapInArrow(
-        _bags, "label int, place long, counts array<float>").toArrow().sort_by("place").combine_chunks()
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30) < share)
+    # About two samples of ids at most, whatever the number of labels.
+    bags = (documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+            .select("text", "label", F.xxhash64("doc_id").alias("place"))
+            .mapInArrow(_bags, "label int, place long, counts array<float>").toArrow().sort_by("place").combine_chunks())
     if not len(bags):
         return None
     counts = bags.column("counts").combine_chunks().values.to_numpy().reshape(-1, BUCKETS)
@@ -166,5 +169,5 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quality of all documents, from a model that has not seen the held-out ones."""
     documents = spark.read.parquet(f"{table_dir}/documents.parquet")
     labels = spark.read.parquet(f"{table_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
-    model = train(documents.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    model = train(documents, labels.select("doc_id", F.col("quality").alias("label")))
     return score(documents, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
