@@ -25,6 +25,9 @@ def test_audio_is_moved_only_where_it_is_needed(spark, sf0001):
         moved = re.findall(r"\) Exchange\nInput[^\n]*", _plan(facts))
         assert moved and not any("content#" in x for x in moved)
         assert _plan(whole).count("Scan parquet") == 2  # the node in the tree, and its details
+        # Audio that no clip refers to is dropped where it is read.
+        assert tr.referenced_audio(store, clips).select("path").distinct().collect() == [(path,)]
+        assert "Exchange" not in _plan(tr.referenced_audio(store, clips)).split("Scan parquet")[0].split("BroadcastHashJoin")[-1]
         columns = ["job_master_id", "job_sub_id", "pos", "missing", "audio_bytes"]
         assert sorted(facts.select(columns).collect()) == sorted(whole.select(columns).collect(), key=lambda x: x[:3])
         assert [x["missing"] for x in sorted(facts.select(columns).collect())] == [False, True, True, False]

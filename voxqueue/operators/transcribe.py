@@ -18,7 +18,7 @@ would save nothing.
 Data movement: clips are exploded in place (no shuffle) and joined to the
 audio store by path. A recognizer that needs no audio gets only which paths
 are stored, so no audio is shuffled; one that needs it gets the bytes from a
-single scan of the store. Clip transcripts are regrouped by job (one shuffle,
+single scan of the store, which drops audio that no clip refers to. Clip transcripts are regrouped by job (one shuffle,
 each group bounded by its manifest's length).
 """
 
@@ -36,6 +36,8 @@ from voxqueue.operators.recognize import Recognizer
 
 JOB_KEY = ["job_master_id", "job_sub_id"]
 CLIP_KEY = ["job_master_id", "job_sub_id", "pos"]
+PATH_FILTER_BITS = 1 << 27
+"""Size of the filter of wanted audio paths: 16 MB at most."""
 
 
 def parse_manifests(queue: DataFrame) -> DataFrame:
@@ -96,6 +98,28 @@ def audio_index(audio_store: DataFrame) -> DataFrame:
     )
 
 
+def _path_bit(clips_or_store: DataFrame) -> DataFrame:
+    """Add the place of each path's bit: a bitmap ``_bitmap`` and a position ``_bit`` in it."""
+    place = F.pmod(F.xxhash64("path"), F.lit(PATH_FILTER_BITS)) + 1
+    return (clips_or_store.withColumn("_bitmap", F.bitmap_bucket_number(place))
+            .withColumn("_bit", F.bitmap_bit_position(place)))
+
+
+def referenced_audio(audio_store: DataFrame, clips: DataFrame) -> DataFrame:
+    """The stored audio that clips refer to, and a little other, found without moving any audio.
+
+    The paths of all clips mark bits of a filter of a fixed size. Each task that
+    reads the store drops the rows whose bit is not marked, before any shuffle.
+    With ten million paths about 7% of the other rows pass.
+    """
+    marks = (_path_bit(clips.where("path IS NOT NULL").select("path")).groupBy("_bitmap")
+             .agg(F.bitmap_construct_agg("_bit").alias("_marks")))
+    byte = F.conv(F.hex(F.substring("_marks", (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (F.col("_bit") % 8).cast("int")) == 1
+    # At most PATH_FILTER_BITS / 8 bytes in all, whatever the number of clips.
+    return _path_bit(audio_store).join(F.broadcast(marks), "_bitmap").where(marked).select(*audio_store.columns)
+
+
 def fetch_audio(clips: DataFrame, audio_store: DataFrame, with_content: bool = True,
                 tasks: int | None = None) -> DataFrame:
     """Attach each clip's audio by exact path and flag missing audio.
@@ -105,13 +129,17 @@ def fetch_audio(clips: DataFrame, audio_store: DataFrame, with_content: bool = T
     dropped or repeated. With ``with_content=False`` only availability and
     size are looked up: the store is reduced to these facts before it is
     shuffled. Rows of the store that share a path are copies, so any one
-    serves. ``tasks`` sets into how many tasks the clips are divided.
+    serves. ``tasks`` sets into how many tasks the clips are divided. With
+    content, only audio that clips refer to is moved; the clips are checkpointed
+    first, since they serve twice.
     """
     key = ["path", "_spread"]
     clips = clips.withColumn("_spread", spread("path", *CLIP_KEY))
     if tasks:
         clips = clips.repartition(tasks, *key)
     if with_content:
+        clips = clips.checkpoint()
+        audio_store = referenced_audio(audio_store, clips)
         copies = Window.partitionBy(*key).orderBy(F.col("content").isNull())
         audio = (audio_store.withColumn("_spread", F.lit(0).cast("bigint"))
                  .withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy"))
