@@ -16,12 +16,15 @@ from datetime import datetime
 
 import duckdb
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.brute import Snapshot, outcomes
 from tests.compare import _norm
 from voxqueue import schemas
 from voxqueue.plans import passes, recording, rollups
-from voxqueue.sources.store import TableStore, source_paths
+from voxqueue.sources import store as store_module
+from voxqueue.sources.store import TableStore, load_paths, source_paths
+from voxqueue.sources.tables import read_parts
 
 TS = datetime(2024, 8, 1)
 
@@ -36,9 +39,13 @@ def _glob(path: str) -> str:
     return path if path.endswith(".parquet") else f"{path}/*.parquet"
 
 
-def _con(paths: dict[str, str]) -> duckdb.DuckDBPyConnection:
+def _con(paths: dict[str, str | list[str]]) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name, path in paths.items():
+        if isinstance(path, list):
+            con.register(f"{name}_parts", load_paths(SparkSession.getActiveSession(), paths).get(name).toArrow())
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM {name}_parts")
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_glob(path)}')")
     return con
 
@@ -57,7 +64,6 @@ def _multiset(rows, cols) -> Counter:
 
 
 def _store() -> TableStore:
-    from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
     return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
@@ -270,3 +276,28 @@ def test_write_tables_reads_back_what_the_pass_wrote(spark, passed):
            for r in recording.write_tables(spark, source).collect()}
     for name, rows in _tables_of(res.paths).items():
         assert got[name] == (sum(rows.values()), len(rows)), name
+
+
+def test_a_pass_writes_what_it_changes(spark, passed):
+    """Parts of a version hold the rows of the processed jobs only, also after many passes."""
+    source, _, want, res = passed
+    rows = {name: spark.read.parquet(res.paths[name][-1]).count() for name in ("job_subs", "job_sub_results", "job_sub_histories")}
+    assert rows == {"job_subs": len(want), "job_sub_results": len(want), "job_sub_histories": 2 * len(want)}
+    assert res.paths["job_sub_histories"][0] == source_paths(source)["job_sub_histories"]
+
+
+def test_updates_replace_rows_and_many_parts_become_one(spark, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_PARTS", 4)
+    store, name = _store(), "segments"
+    schema = schemas.SCHEMAS[name]
+    spark.createDataFrame([(1, 1, 1, k, "STT", "WAIT", None) for k in range(5)], schema).write.parquet(f"{store.root}/first")
+    location, want = f"{store.root}/first", {k: "WAIT" for k in range(5)}
+    for k in range(6):
+        changed = {k % 3: f"S{k}", 5 + k: "NEW"}
+        want |= changed
+        part = spark.createDataFrame([(1, 1, 1, x, "STT", state, None) for x, state in changed.items()], schema)
+        location = store.add_part(f"v{k}", name, location, part, updates=True)
+        assert {x.id: x.current_state for x in read_parts(spark, location, name).collect()} == want
+        store.publish(f"v{k}", {name: location})
+        assert store.published(f"v{k}") == {name: location}
+    assert len(location) == 3

@@ -28,11 +28,15 @@ def _ts(ts: datetime) -> Column:
     return moment(ts)
 
 
+def result_rows(outcomes: DataFrame, ts: datetime) -> DataFrame:
+    """The row to store for each outcome."""
+    return outcomes.select(*JOB_KEY, "value", _ts(ts).alias("updated_datetime"))
+
+
 def upsert_results(job_sub_results: DataFrame, outcomes: DataFrame, ts: datetime) -> DataFrame:
     """Insert each outcome's value, replacing the stored row of its key."""
-    new = outcomes.select(*JOB_KEY, "value", _ts(ts).alias("updated_datetime"))
     kept = job_sub_results.join(outcomes.select(*JOB_KEY), JOB_KEY, "left_anti")
-    return kept.unionByName(new).select(*schemas.JOB_SUB_RESULTS.fieldNames())
+    return kept.unionByName(result_rows(outcomes, ts)).select(*schemas.JOB_SUB_RESULTS.fieldNames())
 
 
 def _overlay(table: DataFrame, updates: DataFrame, on: list[str],

@@ -10,8 +10,10 @@ A pass reads one version of the ten tables and publishes the next:
    written segments, assignees over the new jobs;
 4. write the pass summary and publish the version.
 
-Each step writes a table of the new version and reads its stored copy back,
-which cuts the lineage, so a lost executor costs at most one step. A pass
+Each step writes the rows of a table that are new or changed, as one more part
+of it, so a pass that processes few jobs writes little, however large the tables
+and the audit trail are. It goes on with what it reads back, which cuts the
+lineage, so a lost executor costs at most one step. A pass
 restarted under the same version name skips the tables it already wrote
 and writes the rest, so its finished output equals one uninterrupted run.
 """
@@ -33,7 +35,7 @@ from voxqueue.operators import queue as q
 from voxqueue.operators import record, rollup, transcribe
 from voxqueue.operators.recognize import Recognizer, ReplyTableRecognizer
 from voxqueue.sources.store import TableStore, load_paths
-from voxqueue.sources.tables import Tables
+from voxqueue.sources.tables import Tables, read_parts
 
 # Default pass time for reproducible runs over an exported snapshot.
 PASS_TIME = datetime(2024, 8, 1, 0, 0, 0)
@@ -74,7 +76,7 @@ class PassInterrupted(RuntimeError):
 class PassResult:
     version: str
     inputs: dict[str, str | list[str]]
-    paths: dict[str, str]
+    paths: dict[str, str | list[str]]
     outcomes: DataFrame
     summary: DataFrame
     ts: datetime
@@ -133,22 +135,30 @@ def run_pass(
 
     paths = dict(inputs)
 
-    def put(name: str, df: DataFrame) -> DataFrame:
-        stored = store.write(version, name, df.select(*schemas.SCHEMAS[name].fieldNames()))
-        paths[name] = store.table_dir(version, name)
+    def put(name: str, rows: DataFrame, updates: bool = True) -> DataFrame:
+        paths[name] = store.add_part(version, name, inputs[name], rows, updates, whole=copy_all)
         step(name)
-        return stored
-
-    put("job_sub_results", record.upsert_results(old.job_sub_results, outcomes, ts))
-    masters = put("job_masters", record.set_master_state(old.job_masters, outcomes, ts))
-    put("job_sub_histories", record.append_history(old.job_sub_histories, outcomes))
-    subs = put("job_subs", record.set_job_state(old.job_subs, outcomes, ts))
-    segments = put("segments", rollup.mark_complete_segments(old.segments, masters, ts))
-    put("sections", rollup.mark_complete_sections(old.sections, segments, ts))
-    put("section_users", rollup.mark_complete_assignees(old.section_users, subs, ts))
+        return read_parts(spark, paths[name], name)
+
+    put("job_sub_results", record.result_rows(outcomes, ts))
+    processed = outcomes.select("job_master_id", F.col("job_sub_id").alias("id"))
+    touched = old.job_masters.join(processed.select(F.col("job_master_id").alias("id")), "id", "left_semi")
+    masters = put("job_masters", record.set_master_state(touched, outcomes, ts))
+    put("job_sub_histories", record.history_rows(outcomes), updates=False)
+    jobs = old.job_subs.join(processed, ["job_master_id", "id"], "left_semi")
+    subs = put("job_subs", record.set_job_state(jobs, outcomes, ts))
+
+    def complete(units: DataFrame) -> DataFrame:
+        return units.where(states.is_("current_state", states.COMPLETE))
+
+    segments = put("segments", complete(rollup.mark_complete_segments(rollup.open_segments(old.segments), masters, ts)))
+    put("sections", complete(rollup.mark_complete_sections(rollup.open_sections(old.sections), segments, ts)))
+    put("section_users", complete(rollup.mark_complete_assignees(rollup.open_assignees(old.section_users), subs, ts)))
     if copy_all:
         for name in schemas.READ_ONLY_TABLES:
-            put(name, old.get(name))
+            store.write(version, name, old.get(name))
+            paths[name] = store.table_dir(version, name)
+            step(name)
     summary = store.write(version, SUMMARY, record.pass_summary(outcomes))
     step(SUMMARY)
     store.publish(version, paths)

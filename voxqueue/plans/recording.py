@@ -22,7 +22,7 @@ from voxqueue.operators.recognize import ReplyTableRecognizer
 from voxqueue.plans import passes
 from voxqueue.plans.common import queue_of, table, tables, workspace
 from voxqueue.sources.store import TableStore, source_paths
-from voxqueue.sources.tables import Tables
+from voxqueue.sources.tables import Tables, read_parts, table_path
 
 TS = passes.PASS_TIME
 
@@ -56,13 +56,16 @@ def set_job_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, source: str) -> DataFrame:
-    """Write the audit table with this pass's rows; return the new rows."""
+    """Publish the audit table with this pass's rows as a new part; return the new rows."""
     store = workspace(spark, "append_history")
-    new_rows = store.write("v1", "_new_history",
-                           record.history_rows(_outcomes(spark, source, store)))
-    store.write("v1", "job_sub_histories",
-                table(spark, source, "job_sub_histories").unionByName(new_rows))
-    return new_rows
+    return _append_history(spark, source, store, record.history_rows(_outcomes(spark, source, store)))
+
+
+def _append_history(spark: SparkSession, source: str, store: TableStore, rows: DataFrame) -> DataFrame:
+    """Only the new rows are written; the existing ones stay where they are."""
+    parts = store.add_part("v1", "job_sub_histories", table_path(source, "job_sub_histories"), rows, updates=False)
+    store.publish("v1", {"job_sub_histories": parts})
+    return read_parts(spark, parts[-1], "job_sub_histories")
 
 
 def fail_jobs(spark: SparkSession, source: str) -> DataFrame:
@@ -75,11 +78,9 @@ def fail_jobs(spark: SparkSession, source: str) -> DataFrame:
     new_subs, new_masters, rows = record.fail_jobs(
         subs, table(spark, source, "job_masters"), table(spark, source, "job_sub_histories"),
         stuck, TS)
-    rows = store.write("v1", "_new_history", rows)
     store.write("v1", "job_subs", new_subs)
     store.write("v1", "job_masters", new_masters)
-    store.write("v1", "job_sub_histories",
-                table(spark, source, "job_sub_histories").unionByName(rows))
+    rows = _append_history(spark, source, store, rows)
     return rows.select("job_master_id", "job_sub_id", "id", "user_id", "process_code",
                        "state", "reject_state")
 

@@ -15,6 +15,11 @@ the same version name rewrites exactly those and publishes, so nothing is
 recorded twice. Unchanged read-only tables are published by reference to
 their existing location instead of being copied.
 
+A changed table is published as a list of parts: those of the version before,
+and one with the rows that are new or updated (``add_part``). So what a pass
+writes grows with what it changes, not with its tables. Once a table has
+``MOST_PARTS`` of them, it is written as one again.
+
 A version also logs the inputs and parameters that it is made from. Asking for
 it again with others raises an error instead of returning the old tables.
 
@@ -36,7 +41,12 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from voxqueue import schemas
-from voxqueue.sources.tables import Tables, read_tables, table_path
+from voxqueue.sources.tables import UPDATES, Tables, parts_of, read_parts, read_tables, table_path
+
+ADDED = ".added"
+"""Ends the location of a part whose rows are new."""
+MOST_PARTS = 12
+"""Parts of a table from which on the next version writes it as one."""
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -106,23 +116,40 @@ class TableStore:
                 .write.mode("overwrite").json(self._log_dir(version, name))
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def add_part(self, version: str, name: str, location: str | list[str], rows: DataFrame,
+                 updates: bool, whole: bool = False) -> str | list[str]:
+        """Write ``rows`` as one more part of the table at ``location``; return where the new table is.
+
+        With ``updates`` they replace the rows of the same keys. With ``whole``,
+        or if there are many parts, the table is written as one.
+        """
+        part = name + (UPDATES if updates else ADDED)
+        self.write(version, part, rows.select(*schemas.SCHEMAS[name].fieldNames()))
+        parts = [*parts_of(location), self.table_dir(version, part)]
+        if len(parts) <= MOST_PARTS and not whole:
+            return parts
+        self.write(version, name, read_parts(self.spark, parts, name))
+        return self.table_dir(version, name)
+
     def read(self, version: str, name: str, schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.table_dir(version, name))
 
-    def publish(self, version: str, paths: dict[str, str]) -> None:
-        rows = [(version, n, p) for n, p in paths.items()]
+    def publish(self, version: str, paths: dict[str, str | list[str]]) -> None:
+        rows = [(version, n, json.dumps(p) if isinstance(p, list) else p) for n, p in paths.items()]
         _log_rows(self.spark, rows).write.mode("overwrite").json(
             f"{self.root}/_published/{version}")
 
-    def published(self, version: str) -> dict[str, str] | None:
+    def published(self, version: str) -> dict[str, str | list[str]] | None:
         rows = _read_log(self.spark, f"{self.root}/_published/{version}")
-        return {r["table_name"]: r["path"] for r in rows} or None
+        return {r["table_name"]: json.loads(r["path"]) if r["path"].startswith("[") else r["path"] for r in rows} or None
 
     def load_table(self, version: str, name: str) -> DataFrame:
         paths = self.published(version) or {}
         if name not in paths:
             raise KeyError(f"table {name} is not published in version {version}")
-        return self.spark.read.parquet(paths[name])
+        if name in schemas.SCHEMAS:
+            return read_parts(self.spark, paths[name], name)
+        return self.spark.read.parquet(*parts_of(paths[name]))
 
     def load(self, version: str) -> Tables:
         paths = self.published(version)
@@ -136,5 +163,5 @@ def source_paths(root: str) -> dict[str, str]:
     return {n: table_path(root, n) for n in schemas.TABLE_NAMES}
 
 
-def load_paths(spark: SparkSession, paths: dict[str, str]) -> Tables:
+def load_paths(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:
     return read_tables(spark, paths)

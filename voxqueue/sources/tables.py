@@ -11,8 +11,9 @@ never read.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voxqueue import schemas
@@ -89,11 +90,38 @@ def load_tables(spark: SparkSession, root: str) -> Tables:
     return read_tables(spark, {n: table_path(root, n) for n in schemas.TABLE_NAMES})
 
 
+UPDATES = ".updates"
+"""Ends the location of a part whose rows replace those with the same key in parts that are not updates."""
+
+
+def parts_of(location: str | list[str]) -> list[str]:
+    return [location] if isinstance(location, str) else list(location)
+
+
+def read_parts(spark: SparkSession, location: str | list[str], name: str) -> DataFrame:
+    """One table from its parts: rows, and updates of them, of which the last one of a key counts.
+
+    Only the updates are compared with each other; the rest of the table is read
+    once and not sorted.
+    """
+    parts = parts_of(location)
+    rows = conform(spark.read.parquet(*(x for x in parts if not x.endswith(UPDATES))), name)
+    updates = [spark.read.schema(schemas.SCHEMAS[name]).parquet(x) for x in parts if x.endswith(UPDATES)]
+    if not updates:
+        return rows
+    key = schemas.KEYS[name]
+    newest = updates[0]
+    if len(updates) > 1:
+        numbered = reduce(DataFrame.unionByName, [x.withColumn("_part", F.lit(k)) for k, x in enumerate(updates)])
+        order = Window.partitionBy(*key).orderBy(F.desc("_part"))
+        newest = numbered.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").select(*rows.columns)
+    return rows.join(newest.select(*key), key, "left_anti").select(*rows.columns).unionByName(newest)
+
+
 def read_tables(spark: SparkSession, paths: dict[str, str | list[str]]) -> Tables:
-    """Open the ten tables from explicit locations, one or several per table."""
+    """Open the ten tables from explicit locations, one or several parts per table."""
     def read(name: str) -> DataFrame:
-        parts = [paths[name]] if isinstance(paths[name], str) else paths[name]
-        return conform(spark.read.parquet(*parts), name)
+        return read_parts(spark, paths[name], name)
 
     return Tables({n: (lambda n=n: read(n)) for n in schemas.TABLE_NAMES})
 

@@ -33,7 +33,7 @@ from voxqueue.functions import states
 from voxqueue.operators import queue as q
 from voxqueue.plans import passes
 from voxqueue.sources.store import LOG_SCHEMA, TableStore
-from voxqueue.sources.tables import Tables
+from voxqueue.sources.tables import Tables, parts_of
 
 QUEUE_STREAM_COLUMNS = ["job_master_id", "job_sub_id", "pre_job_id", "value", "to_lang",
                         "history_cnt"]
@@ -144,7 +144,7 @@ def stream_passes(
         current = previous or dict(initial)
         store.write(version, "_arrived", batch.select(*schemas.JOB_SUBS.fieldNames()))
         inputs = dict(current)
-        inputs["job_subs"] = [current["job_subs"], store.table_dir(version, "_arrived")]
+        inputs["job_subs"] = [*parts_of(current["job_subs"]), store.table_dir(version, "_arrived")]
         passes.run_pass(spark, inputs, store, version, ts + interval * batch_id,
                         project_type, recognizer)
 
