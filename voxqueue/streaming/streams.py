@@ -109,6 +109,18 @@ def stream_daily_intake(jobs: DataFrame, store: TableStore, checkpoint: str,
     return _start(writer, trigger)
 
 
+def at_every_trigger(jobs: DataFrame) -> DataFrame:
+    """The arriving jobs, with a micro-batch at each trigger also while none arrive.
+
+    A stream without new files runs no batch, so ``stream_passes`` would not retry
+    failed jobs. A clock beside it always has something new, of which no row is
+    kept. Use it with a ``processingTime`` trigger as long as the pause between
+    passes.
+    """
+    clock = jobs.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load().where("value < 0")
+    return jobs.unionByName(clock.select(*(F.lit(None).cast(x.dataType).alias(x.name) for x in jobs.schema.fields)))
+
+
 def stream_passes(
     jobs: DataFrame,
     initial: dict[str, str],
