@@ -22,6 +22,7 @@ from voxqueue import schemas
 from voxqueue.operators import transcribe as tr
 from voxqueue.plans import passes, rollups, selection, transcription
 from voxqueue.sources.store import TableStore, source_paths
+from voxqueue.sources.tables import read_parts
 
 T0 = datetime(2024, 7, 1, 9, 0, 0)
 
@@ -152,7 +153,7 @@ def test_outcome_of_every_odd_case(spark, hand):
 def test_pass_over_hand_built_tables(spark, hand):
     store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     res = passes.run_pass(spark, source_paths(hand), store, "pass-0001")
-    read = {n: spark.read.parquet(p) for n, p in res.paths.items()}
+    read = {n: read_parts(spark, p, n) for n, p in res.paths.items()}
     masters = {r["id"]: r["current_state"] for r in read["job_masters"].collect()}
     assert masters[214] == "COMPLETE" and masters[208] == "FAIL"
     assert masters[NO_INPUT] == "WAIT" and masters[212] == "WAIT"
@@ -178,7 +179,7 @@ def test_pass_over_hand_built_tables(spark, hand):
 
 def _as_snapshot(spark, paths, root):
     for name, path in paths.items():
-        spark.read.parquet(path).write.parquet(f"{root}/{name}.parquet")
+        read_parts(spark, path, name).write.parquet(f"{root}/{name}.parquet")
     return root
 
 

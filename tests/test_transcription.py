@@ -8,8 +8,10 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute import Snapshot, clip_index, clip_path, outcomes, reply_text
+from voxqueue.functions import manifest
 from voxqueue.plans import transcription
 
 
@@ -141,3 +143,18 @@ def test_assemble_results_reports_first_clip_error(spark, case):
     expected = {k: (w["reason"], w["failed_pos"]) for k, w in want.items()
                 if not w["bad"] and w["lang"] is not None and w["has_list"]}
     assert got == expected
+
+
+def test_manifests_that_name_a_field_twice(spark):
+    """Made-up manifests: the last value of a repeated field counts; text that is no object stays bad."""
+    cases = [
+        ('{"recordTime": "1", "recordTime": "2"}', (False, "2", None)),
+        ('{"audioResultBySegment": [{"index": 3, "index": "4", "audioFile": {"filePath": "a", "filePath": "b"}}, null]} tail', (False, None, ["b", None])),
+        ('{"recordTime": "1", "recordTime": "2", "audioResultBySegment": [{"index": "x3"}]}', (True, "2", [None])),
+        ('{"recordTime": "1", "recordTime": "2", "audioResult', (True, None, None)),
+        ('[{"recordTime": "1", "recordTime": "2"}]', (True, None, None)),
+    ]
+    json = F.col("json")
+    found = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "k int, value string").withColumn("json", manifest.parse("value")).select(
+        "k", manifest.is_bad(json), manifest.text(json, "$.recordTime"), F.transform(manifest.clip_list(json), manifest.clip_path)).collect()
+    assert {x[0]: tuple(x)[1:] for x in found} == {k: want for k, (_, want) in enumerate(cases)}

@@ -8,8 +8,8 @@ A manifest is the JSON object stored by a recording job::
 Parsing rules:
 
 * null, empty or blank text, text that is not JSON, and JSON that is not an
-  object (an array, a string, a number) are bad manifests, and so is an
-  object that names a field twice;
+  object (an array, a string, a number) are bad manifests;
+* of a field that an object names twice, the last value counts;
 * field names may be unquoted, and text after the first complete object is
   ignored;
 * a clip ``index`` may be a JSON integer or a string of an optional sign and
@@ -33,6 +33,10 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+_FILE = "struct<originFileName: string, storageFileName: string, filePath: string, fileType: string, fileSize: string>"
+KNOWN_FIELDS = (f"audioFile {_FILE}, recordTime string, audioResultBySegment array<struct<index: string, audioFile: {_FILE}>>, "
+                "unreadable string")
+
 # Text of an integer index: optional sign, then digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
@@ -42,8 +46,15 @@ def _c(col: str | Column) -> Column:
 
 
 def parse(value: str | Column) -> Column:
-    """The first JSON value of a text as a variant; null if there is none."""
-    return F.from_json(_c(value), "variant", JSON_OPTIONS)
+    """The first JSON value of a text as a variant; null if there is none.
+
+    A variant refuses an object that names a field twice. Such a manifest is
+    read by its known fields, and these are written without the repeats.
+    """
+    variant = F.from_json(_c(value), "variant", JSON_OPTIONS)
+    known = F.from_json(_c(value), KNOWN_FIELDS, JSON_OPTIONS | {"columnNameOfCorruptRecord": "unreadable"})
+    plain = F.when(_c(value).rlike(r"^\s*\{") & known["unreadable"].isNull(), F.to_json(known))
+    return F.coalesce(variant, F.from_json(plain, "variant", JSON_OPTIONS))
 
 
 def is_object(json: Column) -> Column:
