@@ -115,9 +115,27 @@ def with_history_count(jobs: DataFrame, job_sub_histories: DataFrame,
     """
     wanted = (jobs if keys is None else keys).select(*JOB_KEY)
     relevant = job_sub_histories.select(*JOB_KEY, "id").join(wanted, JOB_KEY, "left_semi")
-    counts = _count_rows(relevant).select(
-        *JOB_KEY, F.col("distinct_rows").alias("_cnt"), F.col("max_id").alias("_max")
-    )
+    return _with_counts(jobs, _count_rows(relevant))
+
+
+def with_stored_count(jobs: DataFrame, counts: DataFrame, keys: DataFrame) -> DataFrame:
+    """As ``with_history_count``, from counts kept with the tables instead of the audit trail."""
+    wanted = counts.join(keys.select(*JOB_KEY), JOB_KEY, "left_semi")
+    return _with_counts(jobs, merged_counts(wanted))
+
+
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """One row per job from counts of separate parts of the audit trail.
+
+    No audit row may be in two of the parts. A pass numbers its rows after all
+    earlier ones of the job, so what it appends is always separate.
+    """
+    return counts.groupBy(*JOB_KEY).agg(
+        F.sum("distinct_rows").alias("distinct_rows"), F.max("max_id").alias("max_id"))
+
+
+def _with_counts(jobs: DataFrame, counts: DataFrame) -> DataFrame:
+    counts = counts.select(*JOB_KEY, F.col("distinct_rows").alias("_cnt"), F.col("max_id").alias("_max"))
     return (
         jobs.join(counts, JOB_KEY, "left")
         .withColumn("history_cnt", F.coalesce("_cnt", F.lit(0)).cast("bigint"))
@@ -142,17 +160,20 @@ def work_queue(
     job_sub_histories: DataFrame,
     project_type: str = states.DEFAULT_PROJECT_TYPE,
     process: str = states.STT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The jobs ready for a pass with their input, language and history.
 
     Returns the queue columns plus ``master_project_id``, ``document_id``
-    and ``next_history_id``, which recording a pass needs.
+    and ``next_history_id``, which recording a pass needs. With ``counts``
+    of the audit rows per job, the audit trail itself is not read.
     """
     pending = pending_jobs(job_subs, process)
     jobs = with_master(pending, job_masters)
     jobs = with_project(jobs, projects, project_type)
     jobs = with_predecessor_result(jobs, job_sub_results)
-    jobs = with_history_count(jobs, job_sub_histories, pending)
+    jobs = (with_history_count(jobs, job_sub_histories, pending) if counts is None
+            else with_stored_count(jobs, counts, pending))
     return jobs.select(*QUEUE_COLUMNS, "master_project_id", "document_id", "next_history_id")
 
 

@@ -22,6 +22,7 @@ can change.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,16 @@ def open_assignees(section_users: DataFrame, process: str = states.STT) -> DataF
     )
 
 
+def units_of(units: DataFrame, key: list[str], changed: list[DataFrame]) -> DataFrame:
+    """The ``units`` whose ``key`` occurs in one of the ``changed`` tables.
+
+    A unit can only complete when it or a row under it is new or changed. After
+    a roll-up, the next one needs no others.
+    """
+    keys = reduce(DataFrame.unionByName, [x.select(*key) for x in changed])
+    return units.join(keys, key, "left_semi").select(*units.columns)
+
+
 def _not_null(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:

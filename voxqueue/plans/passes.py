@@ -13,8 +13,13 @@ A pass reads one version of the ten tables and publishes the next:
 Each step writes the rows of a table that are new or changed, as one more part
 of it, so a pass that processes few jobs writes little, however large the tables
 and the audit trail are. It goes on with what it reads back, which cuts the
-lineage, so a lost executor costs at most one step. A pass
-restarted under the same version name skips the tables it already wrote
+lineage, so a lost executor costs at most one step.
+
+A pass that continues an earlier one does not start from nothing. It takes the
+number of audit rows per job from counts that are kept with each version, and
+the roll-up looks at units only where something is new since then.
+
+A pass restarted under the same version name skips the tables it already wrote
 and writes the rest, so its finished output equals one uninterrupted run.
 """
 
@@ -34,8 +39,8 @@ from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import record, rollup, transcribe
 from voxqueue.operators.recognize import Recognizer, ReplyTableRecognizer
-from voxqueue.sources.store import TableStore, load_paths
-from voxqueue.sources.tables import Tables, read_parts
+from voxqueue.sources.store import MOST_PARTS, TableStore, load_paths
+from voxqueue.sources.tables import UPDATES, Tables, parts_of, read_parts
 
 # Default pass time for reproducible runs over an exported snapshot.
 PASS_TIME = datetime(2024, 8, 1, 0, 0, 0)
@@ -44,6 +49,7 @@ PASS_INTERVAL = timedelta(minutes=10)
 
 OUTCOMES = "_outcomes"
 SUMMARY = "_summary"
+COUNTS = "_history_counts"
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("job_master_id", T.LongType()),
@@ -95,6 +101,47 @@ def changed_rows(new: DataFrame, old: DataFrame) -> int:
     return new.join(old_d, cond, "left_anti").count()
 
 
+class _Continued:
+    """What a pass can take over from the version that its inputs continue."""
+
+    def __init__(self, spark: SparkSession, store: TableStore, since: str, inputs: dict[str, str | list[str]]):
+        self.spark = spark
+        self.store = store
+        self.since = since
+        self.inputs = inputs
+        self.before = store.published(since)
+        if self.before is None:
+            raise KeyError(f"version {since} is not published under {store.root}")
+
+    def added(self, name: str) -> DataFrame | None:
+        """Rows that came to a table since then; None if rows may have been replaced or removed."""
+        then, now = parts_of(self.before[name]), parts_of(self.inputs[name])
+        new = now[len(then):]
+        if now[:len(then)] != then or any(x.endswith(UPDATES) for x in new):
+            return None
+        table = read_parts(self.spark, new or then[:1], name)
+        return table if new else table.limit(0)
+
+    def counts(self, version: str) -> list[str]:
+        """Where the counts of audit rows lie; they are made if the earlier pass left none for this audit trail."""
+        known = self.store.noted(self.since, COUNTS)
+        if known and self.before["job_sub_histories"] == self.inputs["job_sub_histories"]:
+            return known
+        whole = q.history_counts(read_parts(self.spark, self.inputs["job_sub_histories"], "job_sub_histories"))
+        self.store.write(version, f"{COUNTS}.all", whole.select(*q.JOB_KEY, "distinct_rows", "max_id"))
+        return [self.store.table_dir(version, f"{COUNTS}.all")]
+
+
+def _count_more(spark: SparkSession, store: TableStore, version: str, counts: list[str], rows: DataFrame) -> None:
+    """Keep with ``version`` the counts so far and those of its own audit rows."""
+    store.write(version, COUNTS + ".added", q.history_counts(rows).select(*q.JOB_KEY, "distinct_rows", "max_id"))
+    counts = [*counts, store.table_dir(version, COUNTS + ".added")]
+    if len(counts) > MOST_PARTS:
+        store.write(version, COUNTS + ".merged", q.merged_counts(spark.read.parquet(*counts)))
+        counts = [store.table_dir(version, COUNTS + ".merged")]
+    store.note(version, COUNTS, counts)
+
+
 def run_pass(
     spark: SparkSession,
     inputs: dict[str, str | list[str]],
@@ -105,6 +152,7 @@ def run_pass(
     recognizer: Callable[[Tables], Recognizer] = replies_recognizer,
     on_step: Callable[[str], None] | None = None,
     copy_all: bool = False,
+    since: str | None = None,
 ) -> PassResult:
     """Run one pass over the tables at ``inputs`` and publish ``version``.
 
@@ -112,6 +160,10 @@ def run_pass(
     after each table is written (used to stop a pass on purpose). Tables that
     a pass only reads are published where they are, unless ``copy_all`` asks
     for a version that does not depend on the inputs.
+
+    ``since`` names the version of an earlier pass that the inputs continue, with
+    or without further rows. The result is the same, but the pass then reads
+    counts instead of the audit trail, and rolls up only what is new.
     """
     store.claim(version, inputs=inputs, ts=ts, project_type=project_type, copy_all=copy_all)
     existing = store.published(version)
@@ -125,8 +177,11 @@ def run_pass(
         if on_step is not None:
             on_step(name)
 
+    earlier = _Continued(spark, store, since, inputs) if since else None
+    counts = earlier.counts(version) if earlier else None
     queue = q.work_queue(old.projects, old.job_masters, old.job_subs, old.job_sub_results,
-                         old.job_sub_histories, project_type)
+                         old.job_sub_histories, project_type,
+                         counts=spark.read.parquet(*counts) if counts else None)
     outcomes = store.write(
         version, OUTCOMES,
         transcribe.transcribe_jobs(queue, old.audio_store, recognizer(old))
@@ -145,15 +200,34 @@ def run_pass(
     touched = old.job_masters.join(processed.select(F.col("job_master_id").alias("id")), "id", "left_semi")
     masters = put("job_masters", record.set_master_state(touched, outcomes, ts))
     put("job_sub_histories", record.history_rows(outcomes), updates=False)
+    if counts:
+        _count_more(spark, store, version, counts, record.history_rows(outcomes))
     jobs = old.job_subs.join(processed, ["job_master_id", "id"], "left_semi")
     subs = put("job_subs", record.set_job_state(jobs, outcomes, ts))
 
+    def written(name: str) -> DataFrame:
+        return store.read(version, name + UPDATES, schemas.SCHEMAS[name])
+
+    def news(units: DataFrame, name: str, key: list[str], below: str, parent: list[str]) -> DataFrame:
+        """The open units of table ``name`` that may complete now: with changes in them or in the table ``below``."""
+        if earlier is None:
+            return units
+        own, children = earlier.added(name), earlier.added(below)
+        if own is None or children is None:
+            return units
+        changed = [x.select(*(F.col(a).alias(b) for a, b in zip(parent, key, strict=True))) for x in (children, written(below))]
+        return rollup.units_of(units, key, [own, *changed])
+
     def complete(units: DataFrame) -> DataFrame:
         return units.where(states.is_("current_state", states.COMPLETE))
 
-    segments = put("segments", complete(rollup.mark_complete_segments(rollup.open_segments(old.segments), masters, ts)))
-    put("sections", complete(rollup.mark_complete_sections(rollup.open_sections(old.sections), segments, ts)))
-    put("section_users", complete(rollup.mark_complete_assignees(rollup.open_assignees(old.section_users), subs, ts)))
+    h = schemas.HIERARCHY
+    units = news(rollup.open_segments(old.segments), "segments", [*h, "id"], "job_masters", [*h, "segment_id"])
+    segments = put("segments", complete(rollup.mark_complete_segments(units, masters, ts)))
+    units = news(rollup.open_sections(old.sections), "sections", [*h[:2], "id"], "segments", h)
+    put("sections", complete(rollup.mark_complete_sections(units, segments, ts)))
+    units = news(rollup.open_assignees(old.section_users), "section_users", [*h, "user_id"], "job_subs", [*h, "user_id"])
+    put("section_users", complete(rollup.mark_complete_assignees(units, subs, ts)))
     if copy_all:
         for name in schemas.READ_ONLY_TABLES:
             store.write(version, name, old.get(name))
@@ -213,7 +287,7 @@ def repeat_passes(
     current = dict(inputs)
     for k in range(1, passes + 1):
         res = run_pass(spark, current, store, f"pass-{k:04d}", ts + interval * (k - 1),
-                       project_type, recognizer)
+                       project_type, recognizer, since=results[-1].version if results else None)
         results.append(res)
         current = res.paths
     return results

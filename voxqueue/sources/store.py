@@ -106,6 +106,14 @@ class TableStore:
         elif known[0]["path"] != request:
             raise ValueError(f"version {version} was made from {known[0]['path']}, not from {request}")
 
+    def note(self, version: str, name: str, parts: list[str]) -> None:
+        """Remember where something lies that is derived from the tables of a version."""
+        _log_rows(self.spark, [(version, name, json.dumps(parts))]).write.mode("overwrite").json(self._log_dir(version, name))
+
+    def noted(self, version: str, name: str) -> list[str] | None:
+        rows = _read_log(self.spark, self._log_dir(version, name))
+        return json.loads(rows[0]["path"]) if rows else None
+
     def write(self, version: str, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as table ``name`` of ``version`` unless already
         written, and return the stored copy (which cuts the lineage)."""

@@ -158,7 +158,7 @@ def stream_passes(
         inputs = dict(current)
         inputs["job_subs"] = [*parts_of(current["job_subs"]), store.table_dir(version, "_arrived")]
         passes.run_pass(spark, inputs, store, version, ts + interval * batch_id,
-                        project_type, recognizer)
+                        project_type, recognizer, since=version_of(batch_id - 1) if previous else None)
 
     writer = (jobs.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(run))
