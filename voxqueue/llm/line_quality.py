@@ -151,7 +151,9 @@ def judge(texts: arrays.Texts) -> tuple[dict[str, np.ndarray], pa.Array]:
     for phrase in BOILERPLATE:
         at = lower.find(phrase)
         while at >= 0:
-            in_phrases[np.searchsorted(line_begins, at, side="right") - 1] += len(phrase)
+            line = np.searchsorted(line_begins, at, side="right") - 1
+            if at + len(phrase) <= line_ends[line]:  # otherwise it is made of two texts
+                in_phrases[line] += len(phrase)
             at = lower.find(phrase, at + 1)
     failed |= (in_phrases > 0) & ((size <= MAX_SHORT_WORDS) | (in_phrases > MAX_BOILERPLATE * of_line(points)))
     failed &= full

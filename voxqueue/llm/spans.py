@@ -9,6 +9,32 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<kind:string,start:int,end:int,found:string>"
 
+BLOCK = 256
+"""Items whose results are gathered at once, since adding to an array copies it."""
+
+
+def _walk(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through an array with a position in the text: struct (at, parts).
+
+    ``step`` takes the position and an item, and gives the next position and
+    results of type ``kind``. Time grows almost evenly with the items.
+    """
+    def next_item(done: Column, x: Column) -> Column:
+        at, found = step(done["at"], x)
+        return F.struct(at.alias("at"), F.concat(done["parts"], found).alias("parts"))
+
+    def next_block(done: Column, block: Column) -> Column:
+        start = F.struct(done["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("parts"))
+        return F.aggregate(block, start, next_item, lambda own: F.struct(
+            own["at"].alias("at"), F.concat(done["parts"], F.array(own["parts"])).alias("parts")))
+
+    # The array of one array gives the items a name, so that they are made once.
+    blocks = F.flatten(F.transform(F.array(items), lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(x) / BLOCK)).cast("int")), lambda k: F.slice(x, k * BLOCK + 1, BLOCK))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("parts"))
+    return F.aggregate(blocks, start, next_block, lambda done: F.struct(
+        done["at"].alias("at"), F.flatten(done["parts"]).alias("parts")))
+
 
 def matches(text: Column, kind: str, pattern: str, if_any: Column | None = None) -> Column:
     """Leftmost matches that don't overlap: array of (kind, start, end, found).
@@ -20,16 +46,14 @@ def matches(text: Column, kind: str, pattern: str, if_any: Column | None = None)
     test = text.rlike(pattern) if if_any is None else if_any & text.rlike(pattern)
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["between"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        begin = at + F.length(pair["between"])
         end = begin + F.length(pair["found"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return end, F.array(F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["found"].alias("found")))
 
     pairs = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda a, b: F.struct(a.alias("between"), b.alias("found")))
-    return F.when(test, F.aggregate(pairs, start, step, lambda done: done["spans"])).otherwise(start["spans"])
+    return F.when(test, _walk(pairs, SPAN, step)["parts"]).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def joined(spans: Column) -> Column:
@@ -60,14 +84,12 @@ def without_overlap(new: Column, old: Column) -> Column:
 
 def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
     """The text with each span as its label; of spans that overlap, one label stands for all."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, x: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        parts = F.when(x["start"] >= done["at"], F.array(gap, label(x))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["parts"], parts).alias("parts"))
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        gap = F.substring(text, at + 1, F.greatest(x["start"] - at, F.lit(0)))
+        parts = F.when(x["start"] >= at, F.array(gap, label(x))).otherwise(F.array().cast("array<string>"))
+        return F.greatest(at, x["end"]), parts
 
     by_start = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["kind"])))
-    whole = F.aggregate(by_start, start, step, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    whole = F.transform(F.array(_walk(by_start, "string", step)), lambda done: F.concat(
+        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))[0]
     return F.when(F.size(spans) > 0, whole).otherwise(text)
