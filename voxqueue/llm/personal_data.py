@@ -87,7 +87,7 @@ def _vote(condition: Column) -> Column:
 
 def _with_votes(text: Column, found: Column) -> Column:
     """Add a vote of each labeler to the spans: 1 is yes, -1 no, 0 nothing."""
-    def votes(x: Column) -> Column:
+    def votes(pieces: Column, x: Column) -> Column:
         kind, own = x["kind"], x["found"]
         form = F.when(kind == "email", _vote(own.rlike(r"^[A-Za-z0-9][^@]*@.*\.[A-Za-z]{2,}$"))).when(
             kind == "ip", _vote(~own.rlike(r"^(0|127|255)\."))).when(
@@ -99,11 +99,11 @@ def _with_votes(text: Column, found: Column) -> Column:
             kind == "phone", _vote(own.rlike(rf"^\+({CALLING_CODES})"))).when(
             kind == "card", _vote(own.rlike("^[3-6]"))).when(
             kind == "person", _vote(own.rlike(rf"\x20({GIVEN_NAMES})\b"))).otherwise(0)
-        before = F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(x["start"], F.lit(CONTEXT_CHARS)))
+        before = spans.cut(pieces, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)), x["start"])
         context = F.when(before.rlike(PERSONAL_WORDS), 1).when(before.rlike(OTHER_WORDS), -1).otherwise(0)
         return F.struct(kind.alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
                         form.alias("form"), gazetteer.alias("gazetteer"), context.alias("context"))
-    return F.transform(found, votes)
+    return spans.with_pieces(text, lambda pieces: F.transform(found, lambda x: votes(pieces, x)))
 
 
 @dataclass

@@ -36,6 +36,23 @@ def _walk(items: Column, kind: str, step: Callable[[Column, Column], tuple[Colum
         done["at"].alias("at"), F.flatten(done["parts"]).alias("parts")))
 
 
+PIECE = 4096
+"""Characters of a piece of text; places in a long text are found by counting from its start, in a piece quickly."""
+
+
+def with_pieces(text: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of the text's pieces, which are cut once."""
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.transform(F.array(pieces), result)[0]
+
+
+def cut(pieces: Column, begin: Column, end: Column) -> Column:
+    """The characters of a text from ``begin`` up to ``end``; none if that is not behind."""
+    first = F.floor(begin / PIECE).cast("int")
+    few = F.slice(pieces, first + 1, F.greatest(F.floor(end / PIECE).cast("int") - first, F.lit(0)) + 1)
+    return F.substring(F.array_join(few, ""), begin - first * PIECE + 1, F.greatest(end - begin, F.lit(0)))
+
+
 def matches(text: Column, kind: str, pattern: str, if_any: Column | None = None) -> Column:
     """Leftmost matches that don't overlap: array of (kind, start, end, found).
 
@@ -84,12 +101,13 @@ def without_overlap(new: Column, old: Column) -> Column:
 
 def replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
     """The text with each span as its label; of spans that overlap, one label stands for all."""
-    def step(at: Column, x: Column) -> tuple[Column, Column]:
-        gap = F.substring(text, at + 1, F.greatest(x["start"] - at, F.lit(0)))
-        parts = F.when(x["start"] >= at, F.array(gap, label(x))).otherwise(F.array().cast("array<string>"))
-        return F.greatest(at, x["end"]), parts
-
-    by_start = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["kind"])))
-    whole = F.transform(F.array(_walk(by_start, "string", step)), lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))[0]
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def whole(pieces: Column) -> Column:
+        def step(at: Column, x: Column) -> tuple[Column, Column]:
+            parts = F.when(x["start"] >= at, F.array(cut(pieces, at, x["start"]), label(x))).otherwise(F.array().cast("array<string>"))
+            return F.greatest(at, x["end"]), parts
+
+        by_start = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["kind"])))
+        return F.transform(F.array(_walk(by_start, "string", step)), lambda done: F.concat(
+            F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))[0]
+
+    return F.when(F.size(spans) > 0, with_pieces(text, whole)).otherwise(text)
