@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """One side of a join whose two sides both grow with the queue.
+
+    Spark may send such a side to all tasks by way of its driver, judging by its
+    compressed size, which can be a small part of what it takes in memory. Sorted
+    by key, both sides stay where the tasks are, whatever their size.
+    """
+    return table.hint("merge")
+
+
 def spread(key: str, *by: str) -> Column:
     """A second join key for rows whose ``key`` is often null.
 

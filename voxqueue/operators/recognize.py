@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxqueue import schemas
+from voxqueue.operators.joins import growing
 
 ENCODING = "LINEAR16"
 SAMPLE_RATE_HZ = 16000
@@ -70,7 +71,7 @@ class ReplyTableRecognizer(Recognizer):
         )
 
     def recognize(self, clips: DataFrame) -> DataFrame:
-        joined = clips.drop("content").join(self.replies, "path", "left")
+        joined = clips.drop("content").join(growing(self.replies), "path", "left")
         failed = (
             F.col("_answered").isNull()
             | F.col("_error").isNotNull()

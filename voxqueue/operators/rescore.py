@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxqueue import schemas
+from voxqueue.operators.joins import growing
 from voxqueue.operators.transcribe import CLIP_KEY
 
 SPACES = r"[ \t\r\n]+"
@@ -33,7 +34,8 @@ def word_pairs(transcripts: DataFrame) -> tuple[DataFrame, DataFrame]:
     neighbours = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.size("words")).alias("b"))
     pairs = (words.where(F.size("words") > 1).select("lang_code", F.inline(neighbours).alias("a", "b")).where("b IS NOT NULL")
              .groupBy("lang_code", "a", "b").agg(F.count("*").alias("n_pair")))
-    return pairs.join(pairs.groupBy("lang_code", "a").agg(F.sum("n_pair").alias("n_first")), ["lang_code", "a"]), vocabulary
+    firsts = pairs.groupBy("lang_code", "a").agg(F.sum("n_pair").alias("n_first"))
+    return pairs.join(growing(firsts), ["lang_code", "a"]), vocabulary
 
 
 def best_choice(results: list[list[str | None]], weight: Callable[[str, str], float]) -> tuple[list[int], float]:
@@ -109,16 +111,18 @@ def rescore(replies: DataFrame, transcripts: DataFrame) -> DataFrame:
     """
     replies = replies.select(*CLIP_KEY, "lang_code", "results").checkpoint()
     pairs, vocabulary = word_pairs(transcripts)
+    pairs = pairs.checkpoint()
     key = replies.select(*CLIP_KEY).schema
     clip = ", ".join(f"{x.name} {x.dataType.simpleString()}" for x in key.fields)
     asked = replies.mapInArrow(_possible_pairs, f"{clip}, lang_code string, a string, b string")
     # A first word is known even where this pair is not.
     firsts = pairs.groupBy("lang_code", "a").agg(F.first("n_first").alias("n_first"))
-    counted = (asked.join(pairs.drop("n_first"), ["lang_code", "a", "b"], "left").join(firsts, ["lang_code", "a"], "left")
+    counted = (asked.join(growing(pairs.drop("n_first")), ["lang_code", "a", "b"], "left")
+               .join(growing(firsts), ["lang_code", "a"], "left")
                .join(vocabulary, "lang_code", "left").fillna(0, ["n_pair", "n_first", "vocabulary"]))
     weight = F.when(F.col("vocabulary") > 0, F.log(
         F.col("vocabulary") * (F.col("n_pair") + 1) / (F.col("n_first") + F.col("vocabulary")))).otherwise(0.0)
     weights = counted.groupBy(*CLIP_KEY).agg(F.collect_list(F.struct("a", "b", weight.alias("weight"))).alias("weights"))
     results = schemas.RESULTS.simpleString()
-    return replies.join(weights, CLIP_KEY, "left").select(*CLIP_KEY, F.col("results").cast(results), "weights").mapInArrow(
+    return replies.join(growing(weights), CLIP_KEY, "left").select(*CLIP_KEY, F.col("results").cast(results), "weights").mapInArrow(
         _choose, f"{clip}, choice array<int>, stt_text string, score double")

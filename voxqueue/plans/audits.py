@@ -19,7 +19,7 @@ from voxqueue.functions.times import moment
 from voxqueue.operators import queue as q
 from voxqueue.operators import rollup as r
 from voxqueue.operators import transcribe as tr
-from voxqueue.operators.joins import spread
+from voxqueue.operators.joins import growing, spread
 from voxqueue.plans import selection
 from voxqueue.plans.common import queue_of, table, tables, workspace
 from voxqueue.plans.passes import PASS_TIME
@@ -312,7 +312,7 @@ def stored_transcripts(spark: SparkSession, source: str) -> DataFrame:
     jobs = table(spark, source, "job_subs").filter(
         states.is_("process_code", states.STT) & states.is_("state", states.COMPLETE)
     ).select("job_master_id", F.col("id").alias("job_sub_id"))
-    res = table(spark, source, "job_sub_results").join(jobs, q.JOB_KEY, "left_semi")
+    res = table(spark, source, "job_sub_results").join(growing(jobs), q.JOB_KEY, "left_semi")
     item = F.col("item")
     return (
         res.select(*q.JOB_KEY, F.posexplode(manifest.items(manifest.parse("value"))).alias("pos", "item"))
