@@ -66,3 +66,11 @@ def test_odd_recordings(spark):
     with pytest.raises(ValueError, match="not a recording"):
         sound.samples(header)
     assert sound.features(sound.samples(header + b"\1\0")).shape == (len(sound.SHIFTS), 1, sound.CEPSTRA)
+
+
+def test_clips_are_heard_in_tasks_of_equal_number(spark, folder, monkeypatch):
+    """However few bytes the clips have, their tasks are not put together."""
+    monkeypatch.setattr(speech, "CLIPS_PER_TASK", 100)
+    found = speech.recognize_with_model(spark, folder).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(found) > sum(x["count"] for x in found) / 100
+    assert max(x["count"] for x in found) < 200

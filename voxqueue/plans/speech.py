@@ -7,6 +7,8 @@ from, so that errors on them show how well the model hears new voices.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from voxqueue.speech import training
 
 HELD_OUT = 4
 """One speaker in so many is held out, about."""
+CLIPS_PER_TASK = 4000
+"""More than a speech service gets from one task, since a repeated call costs little here."""
 
 
 def recordings(spark: SparkSession, source: str) -> DataFrame:
@@ -33,7 +37,7 @@ def _recognizer(speech: DataFrame) -> PandasRecognizer:
     model = training.train(speech.where(~held_out(F.col("speaker_id"))))
     if model is None:
         raise ValueError("no transcribed recordings to learn from")
-    return PandasRecognizer(lambda: training.SpeechClient(model))
+    return PandasRecognizer(lambda: training.SpeechClient(model), CLIPS_PER_TASK)
 
 
 def recognize_with_model(spark: SparkSession, source: str) -> DataFrame:
@@ -46,9 +50,11 @@ def recognize_with_model(spark: SparkSession, source: str) -> DataFrame:
     """
     t, speech = tables(spark, source), recordings(spark, source)
     ready = tr.pre_checks(tr.parse_manifests(queue_of(t))).where("pre_reason IS NULL")
-    clips = tr.explode_clips(ready, keep=["lang_code"])
-    spoken = tr.fetch_audio(clips, speech.select("path", "content"))
-    others = tr.fetch_audio(spoken.where("missing").select(*clips.columns), t.audio_store)
+    clips = tr.explode_clips(ready, keep=["lang_code"]).checkpoint()
+    # Hearing takes far longer than the few bytes of a clip suggest, so its tasks are dealt by number.
+    tasks = max(1, math.ceil(clips.count() / CLIPS_PER_TASK))
+    spoken = tr.fetch_audio(clips, speech.select("path", "content"), tasks=tasks)
+    others = tr.fetch_audio(spoken.where("missing").select(*clips.columns), t.audio_store, tasks=tasks)
     fetched = spoken.where("NOT missing").unionByName(others)
     return tr.best_transcripts(_recognizer(speech).recognize(fetched)).select(*tr.CLIP_KEY, "path", "lang_code", "results", "failed", "stt_text")
 
