@@ -301,3 +301,30 @@ def test_updates_replace_rows_and_many_parts_become_one(spark, monkeypatch):
         store.publish(f"v{k}", {name: location})
         assert store.published(f"v{k}") == {name: location}
     assert len(location) == 3
+
+
+def test_a_report_counts_all_tables_in_one_query(spark):
+    """Each part of a table is compared with the version before; the audit trail is only counted."""
+    store, ts, before = _store(), passes.PASS_TIME, datetime(2024, 1, 1)
+    rows = {"job_sub_results": [(1, 1, "a", before), (2, 1, "b", ts), (3, 1, "c", before)],
+            "job_sub_histories": [(1, 1, 1, 7, "STT", "PROGRESS", "0")]}
+    inputs = {name: f"{store.root}/first/{name}" for name in schemas.TABLE_NAMES}
+    for name, path in inputs.items():
+        spark.createDataFrame(rows.get(name, []), schemas.SCHEMAS[name]).write.parquet(path)
+    # The row of job 2 stays as it was.
+    results = spark.createDataFrame([(1, 1, "x", ts), (2, 1, "b", ts), (4, 1, "new", ts)], schemas.JOB_SUB_RESULTS)
+    audit = spark.createDataFrame([(k, 1, 1, 7, "STT", "FAIL", "0") for k in (2, 3)], schemas.JOB_SUB_HISTORIES)
+    paths = inputs | {
+        "job_sub_results": store.add_part("v1", "job_sub_results", inputs["job_sub_results"], results, updates=True),
+        "job_sub_histories": store.add_part("v1", "job_sub_histories", inputs["job_sub_histories"], audit, updates=False)}
+    outcomes = spark.createDataFrame([(1, 1)], "job_master_id long, job_sub_id long")
+
+    def queries() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(30_000)
+        return spark._jsparkSession.sharedState().statusStore().executionsCount()
+
+    ran = queries()
+    report = passes.PassResult("v1", inputs, paths, outcomes, outcomes, ts).report(spark)
+    assert queries() - ran == 1
+    got = {r["table_name"]: (r["row_count"], r["changed_rows"]) for r in report.collect()}
+    assert got == dict.fromkeys(schemas.TABLE_NAMES, (0, 0)) | {"job_sub_results": (4, 2), "job_sub_histories": (3, 2)}

@@ -28,6 +28,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ from voxqueue.operators import queue as q
 from voxqueue.operators import record, rollup, transcribe
 from voxqueue.operators.recognize import Recognizer, ReplyTableRecognizer
 from voxqueue.sources.store import MOST_PARTS, TableStore, load_paths
-from voxqueue.sources.tables import UPDATES, Tables, parts_of, read_parts
+from voxqueue.sources.tables import UPDATES, Tables, last_part, parts_of, read_parts
 
 # Default pass time for reproducible runs over an exported snapshot.
 PASS_TIME = datetime(2024, 8, 1, 0, 0, 0)
@@ -89,16 +90,15 @@ class PassResult:
 
     def report(self, spark: SparkSession) -> DataFrame:
         """Rows and changed rows per table of the new version."""
-        return _report(spark, load_paths(spark, self.inputs), load_paths(spark, self.paths),
-                       self.outcomes, self.ts)
+        return _report(spark, self.inputs, self.paths, self.outcomes, self.ts)
 
 
-def changed_rows(new: DataFrame, old: DataFrame) -> int:
+def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     """Rows of ``new`` with no identical row in ``old`` (null-safe on every
     column). Callers pass only the slices a pass can have touched."""
     old_d = old.distinct()
     cond = [new[c].eqNullSafe(old_d[c]) for c in new.columns]
-    return new.join(old_d, cond, "left_anti").count()
+    return new.join(old_d, cond, "left_anti")
 
 
 class _Continued:
@@ -246,30 +246,41 @@ def _summary_schema() -> T.StructType:
     return T.StructType(fields + [T.StructField("no_work", T.BooleanType())])
 
 
-def _report(spark: SparkSession, old: Tables, new: Tables, outcomes: DataFrame,
-            ts: datetime) -> DataFrame:
-    """Rows and changed rows per table of the new version.
+def _changed(name: str, old: DataFrame, new: DataFrame, part: DataFrame | None, outcomes: DataFrame,
+             ts: datetime) -> DataFrame:
+    """The rows of a table that a pass changed.
 
     Every row a pass changes carries the pass time, so only rows stamped
-    with ``ts`` are compared (a filter pushed into the Parquet scan). The
-    audit table has no time column: its candidates are the rows of the
-    jobs the pass processed.
+    with ``ts`` are compared (a filter pushed into the Parquet scan). If the new
+    table is the old one and a ``part``, only rows of that part can differ. The
+    audit table has no time column. A pass numbers its audit rows after all others
+    of the job, so those of its part are new; without a part, the rows of the jobs
+    that the pass processed are compared.
     """
-    stamp = moment(ts)
+    if name != "job_sub_histories":
+        at_ts = F.col("updated_datetime").eqNullSafe(moment(ts))
+        return changed_rows((new if part is None else part).filter(at_ts), old.filter(at_ts))
+    if part is not None:
+        return part.dropna(subset=q.JOB_KEY)
     jobs = outcomes.select(*q.JOB_KEY)
-    rows = []
-    for name, df in new.items():
-        n = df.count()
-        if name == "job_sub_histories":
-            changed = changed_rows(df.join(jobs, q.JOB_KEY, "left_semi"),
-                                   old.get(name).join(jobs, q.JOB_KEY, "left_semi"))
-        elif name in schemas.MUTABLE_TABLES:
-            at_ts = F.col("updated_datetime").eqNullSafe(stamp)
-            changed = changed_rows(df.filter(at_ts), old.get(name).filter(at_ts))
-        else:
-            changed = 0
-        rows.append((name, n, changed))
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
+    return changed_rows(new.join(jobs, q.JOB_KEY, "left_semi"), old.join(jobs, q.JOB_KEY, "left_semi"))
+
+
+def _report(spark: SparkSession, inputs: dict[str, str | list[str]], paths: dict[str, str | list[str]],
+            outcomes: DataFrame, ts: datetime) -> DataFrame:
+    """Rows and changed rows per table of the new version, counted in one job for all tables."""
+    old, new = load_paths(spark, inputs), load_paths(spark, paths)
+    counted = []
+    for name, rows in new.items():
+        counted.append(rows.select(F.lit(name).alias("table_name"), F.lit(False).alias("changed")))
+        if name in schemas.MUTABLE_TABLES:
+            part = last_part(spark, inputs[name], paths[name], name)
+            changed = _changed(name, old.get(name), rows, part, outcomes, ts)
+            counted.append(changed.select(F.lit(name).alias("table_name"), F.lit(True).alias("changed")))
+    per_table = reduce(DataFrame.unionByName, counted).groupBy("table_name", "changed").count()
+    n = {(r["table_name"], r["changed"]): r["count"] for r in per_table.collect()}
+    return spark.createDataFrame(
+        [(name, n.get((name, False), 0), n.get((name, True), 0)) for name in schemas.TABLE_NAMES], REPORT_SCHEMA)
 
 
 def repeat_passes(
